@@ -101,26 +101,29 @@ def matched_keywords(tokens: Column | str, keywords: Iterable[str]) -> Column:
     return F.array_sort(F.array_intersect(string_array(keywords), tokens))
 
 
-def term_frequencies(terms: Column | str) -> Column:
-    """array<struct<term, count>>: each distinct term of one document and how
-    often it occurs there.
-
-    The array is sorted, so equal terms are adjacent; the end of each run is
-    where the next element differs. This counts terms inside the row, so
-    corpus statistics need one shuffle (on term) instead of two (on document
-    and term, then on term).
+def run_ends(sorted_terms: Column | str) -> Column:
+    """1-based positions where a run of equal values ends in a sorted array.
+
+    ``sorted_terms`` must be a column reference: lambdas re-evaluate any
+    expression they mention once per element.
     """
-    terms = F.col(terms) if isinstance(terms, str) else terms
-    s = F.array_sort(terms)
+    s = F.col(sorted_terms) if isinstance(sorted_terms, str) else sorted_terms
     n = F.size(s)
-    ends = F.filter(
+    return F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: (i <= n) & ((i == n) | (F.try_element_at(s, i) != F.try_element_at(s, i + 1))),
     )
+
+
+def run_counts(sorted_terms: Column | str, ends: Column | str) -> Column:
+    """array<struct<term, count>> from a sorted array and its run ends (both
+    column references)."""
+    s = F.col(sorted_terms) if isinstance(sorted_terms, str) else sorted_terms
+    e_col = F.col(ends) if isinstance(ends, str) else ends
     return F.transform(
-        ends,
+        e_col,
         lambda e, j: F.struct(
             F.element_at(s, e).alias("term"),
-            (e - F.when(j == 0, F.lit(0)).otherwise(F.try_element_at(ends, j))).alias("count"),
+            (e - F.when(j == 0, F.lit(0)).otherwise(F.try_element_at(e_col, j))).alias("count"),
         ),
     )

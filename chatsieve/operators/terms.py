@@ -1,9 +1,10 @@
 """Corpus term statistics: term and document frequency, vocabulary, bags of
 words and per-group top terms.
 
-Each document's terms are first counted inside the row
-(``term_frequencies``), so a corpus statistic is one aggregation on the term,
-combined map-side before its shuffle.
+Each document's terms are first counted inside the row (sort the terms,
+find where runs of equal terms end, take run lengths), so a corpus statistic
+is one aggregation on the term, combined map-side before its shuffle, instead
+of a shuffle on (document, term) followed by one on term.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.functions.text import term_frequencies
+from chatsieve.functions.text import run_counts, run_ends
 
 # Largest vocabulary that is broadcast to every task; a bigger one is joined
 # with a shuffle instead.
@@ -21,8 +22,16 @@ BROADCAST_VOCABULARY_LIMIT = 1_000_000
 
 
 def exploded_term_counts(docs: DataFrame, keep: Sequence[str] = (), terms: str = "terms") -> DataFrame:
-    """One row per (document, distinct term): ``keep`` columns, term, count."""
-    return docs.select(*keep, F.inline(term_frequencies(terms)))
+    """One row per (document, distinct term): ``keep`` columns, term, count.
+
+    The sorted terms and the run ends are produced by one-row generators so
+    that the lambdas below read them as columns instead of recomputing them
+    for every element.
+    """
+    keep = list(keep)
+    sorted_ = docs.select(*keep, F.explode(F.array(F.array_sort(terms))).alias("_sorted"))
+    ends = sorted_.select(*keep, "_sorted", F.explode(F.array(run_ends("_sorted"))).alias("_ends"))
+    return ends.select(*keep, F.inline(run_counts("_sorted", "_ends")))
 
 
 def term_stats(docs: DataFrame, terms: str = "terms") -> DataFrame:

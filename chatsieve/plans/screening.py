@@ -40,17 +40,16 @@ def long_chats(chats: DataFrame, params: ScreenParams, keep: Sequence[str] = ())
     )
 
 
-def candidates(chats: DataFrame, params: ScreenParams = ScreenParams(), keep: Sequence[str] = ()) -> DataFrame:
+def candidates(chats: DataFrame, params: ScreenParams = ScreenParams(), keep: Sequence[str] = (),
+               keep_tokens: bool = False) -> DataFrame:
     """Posts that qualify for screening, before any per-sender choice.
 
-    Columns: ``keep``, the five chat columns, word_count, sender.
+    Columns: ``keep``, the five chat columns, word_count, sender (and tokens
+    when ``keep_tokens``).
     """
     kws = matchable_keywords(params.keywords, params.stop_words, params.token_pattern)
-    return (
-        long_chats(chats, params, keep)
-        .where(keyword_hit("tokens", kws))
-        .drop("tokens")
-    )
+    found = long_chats(chats, params, keep).where(keyword_hit("tokens", kws))
+    return found if keep_tokens else found.drop("tokens")
 
 
 def as_mail(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
