@@ -44,7 +44,13 @@ def load_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.quarantine(posts(spark, tables_dir), keep=["post_id", "retrieved_on"])
+    """Write the rows the chat loader rejects, with the first reason, to a
+    quarantine table and return it as read back."""
+    from chatsieve.session import fresh_work_dir
+
+    out = fresh_work_dir(spark, "quarantine")
+    validate.load_with_quarantine(posts(spark, tables_dir), out, keep=["post_id", "retrieved_on"])
+    return spark.read.parquet(out)
 
 
 def screen_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

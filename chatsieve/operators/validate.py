@@ -82,3 +82,11 @@ def quarantine(df: DataFrame, keep: Sequence[str], columns: Sequence[str] = CHAT
         df.select(*keep, rejection_reason(columns).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def load_with_quarantine(df: DataFrame, quarantine_out: str, keep: Sequence[str],
+                         columns: Sequence[str] = CHAT_COLUMNS, mode: str = "errorifexists") -> DataFrame:
+    """Write the rejected rows (``keep`` columns and reason) to the Parquet
+    table ``quarantine_out`` and return the valid chats, unchanged."""
+    quarantine(df, keep, columns).write.mode(mode).parquet(quarantine_out)
+    return load_chats(df, columns)
