@@ -91,22 +91,34 @@ def fit_topics(
     """Fit LDA on the vocabulary counts of ``docs``.
 
     Document and topic concentration are both 1/k and are not optimized
-    during the fit. The vocabulary is collected to build the vectorizer; it
-    is bounded by the vocabulary size cap.
+    during the fit. The vocabulary is collected once (it is bounded by its
+    size cap) to build the vectorizer and to label the topics. The features
+    are spread over at least as many partitions as the cluster has cores:
+    the per-document inference is CPU-bound, and a small input read as a
+    few large splits would otherwise leave most cores idle.
     """
-    vocab_terms = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
+    spark = docs.sparkSession
+    vocab_rows = vocab.orderBy("term_index").select("term_index", "term").collect()
+    vocab_terms = [r["term"] for r in vocab_rows]
+    labels = spark.createDataFrame(
+        [(int(r["term_index"]), r["term"]) for r in vocab_rows], "term_index int, term string"
+    )
     if not vocab_terms:
         features = docs.select(*keep).persist()
-        return TopicModel(None, vocab, features, 0, k, tuple(keep))
+        return TopicModel(None, labels, features, 0, k, tuple(keep))
     vectorizer = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="features")
-    features = vectorizer.transform(docs.select(*keep, terms)).select(*keep, "features").persist()
+    features = vectorizer.transform(docs.select(*keep, terms)).select(*keep, "features")
+    cores = spark.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() < cores:
+        features = features.repartition(cores)
+    features = features.persist()
     lda = LDA(
         k=k, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,
         optimizeDocConcentration=False, docConcentration=[1.0 / k] * k,
         topicConcentration=1.0 / k, seed=seed, featuresCol="features",
     )
     model = lda.fit(features)
-    return TopicModel(model, vocab, features, len(vocab_terms), k, tuple(keep))
+    return TopicModel(model, labels, features, len(vocab_terms), k, tuple(keep))
 
 
 def top_topic_terms(weights: DataFrame, n: int = 20) -> DataFrame:
