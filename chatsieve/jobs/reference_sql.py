@@ -180,6 +180,15 @@ SELECT post_id, created_utc,
        strftime(make_timestamp(created_utc * 1000000), '%a, %-d %b %Y %H:%M:%S +0000 (UTC)') AS mail_date
 FROM posts WHERE {VALID_CHAT}"""
 
+# Greedy wrap at spaces to 100 UTF-16 units: every code point outside the
+# Basic Multilingual Plane gets a U+FFFF companion while the regex counts.
+WRAP_BODY = f"""
+SELECT post_id,
+       replace(array_to_string(regexp_extract_all(
+           regexp_replace(lower(selftext) || ' ', '([\\x{{10000}}-\\x{{10FFFF}}])', '\\1' || chr(65535), 'g'),
+           '(?s) *([^ ].{{0,99}}|[^ ]+) ', 1), chr(10)), chr(65535), '') AS wrapped
+FROM posts WHERE {VALID_CHAT}"""
+
 MESSAGE_ID = f"SELECT post_id, created_utc || '@' || domain AS message_id FROM posts WHERE {VALID_CHAT}"
 
 SENDER_ADDRESS = f"SELECT post_id, author || '@' || domain AS sender FROM posts WHERE {VALID_CHAT}"
@@ -385,6 +394,7 @@ BY_JOB = {
     "upsert_posts_by_id": UPSERT_POSTS_BY_ID,
     "screen_latest_posts": SCREEN_LATEST_POSTS,
     "mail_date": MAIL_DATE,
+    "wrap_body": WRAP_BODY,
     "message_id": MESSAGE_ID,
     "sender_address": SENDER_ADDRESS,
     "tokenize": TOKENIZE,
