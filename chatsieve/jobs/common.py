@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.config import CHAT_COLUMNS, ScreenParams
 from chatsieve.functions.text import matchable_keywords, word_count
+from chatsieve.operators.partitioning import spread_over_cores
 from chatsieve.operators.tokens import with_terms, with_tokens
 from chatsieve.operators.validate import is_valid_chat
 from chatsieve.sources.tables import read_table
@@ -17,19 +18,23 @@ DEFAULT = ScreenParams()
 DEFAULT_MATCHABLE = matchable_keywords(DEFAULT.keywords, DEFAULT.stop_words)
 
 
-def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "posts")
+def posts(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    """The posts table; ``spread`` for jobs that do CPU-bound text work on
+    it (filters and column pruning still reach the scan)."""
+    df = read_table(spark, tables_dir, "posts")
+    return spread_over_cores(df) if spread else df
 
 
-def loaded(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("post_id",)) -> DataFrame:
+def loaded(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("post_id",),
+           spread: bool = False) -> DataFrame:
     """Valid chats of the posts table with ``keep`` columns first."""
-    return posts(spark, tables_dir).where(is_valid_chat()).select(*keep, *CHAT_COLUMNS)
+    return posts(spark, tables_dir, spread).where(is_valid_chat()).select(*keep, *CHAT_COLUMNS)
 
 
 def loaded_tokens(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ("post_id",),
                   params: ScreenParams = DEFAULT) -> DataFrame:
     """Valid chats with tokens and word_count."""
-    tok = with_tokens(loaded(spark, tables_dir, keep), "selftext", "tokens", params.token_pattern)
+    tok = with_tokens(loaded(spark, tables_dir, keep, spread=True), "selftext", "tokens", params.token_pattern)
     return tok.withColumn("word_count", word_count("tokens"))
 
 

@@ -54,7 +54,7 @@ def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.funnel_counts(posts(spark, tables_dir), DEFAULT)
+    return screening.funnel_counts(posts(spark, tables_dir, spread=True), DEFAULT)
 
 
 def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def email_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship screening of the posts table."""
-    return screening.screen(posts(spark, tables_dir), DEFAULT)
+    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT)
 
 
 def email_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,15 +78,15 @@ def email_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_chats_shortest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(pick="shortest"))
+    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(pick="shortest"))
 
 
 def screen_chats_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(k=None))
+    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(k=None))
 
 
 def screen_chats_one_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(ties="first"))
+    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(ties="first"))
 
 
 def chat_messages_as_chats(chat_messages: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def screen_other_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_by_keyword_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.screen_by_keyword_lists(
-        posts(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists"), DEFAULT
+        posts(spark, tables_dir, spread=True), read_table(spark, tables_dir, "keyword_lists"), DEFAULT
     )
 
 
@@ -166,7 +166,7 @@ def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.candidates(posts(spark, tables_dir), DEFAULT, keep=["post_id"])
+    return screening.candidates(posts(spark, tables_dir, spread=True), DEFAULT, keep=["post_id"])
 
 
 def rank_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def post_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screened_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topics of the posts that pass keyword screening, before ranking."""
     cands = screening.candidates(
-        posts(spark, tables_dir), DEFAULT, keep=["post_id", "retrieved_on"], keep_tokens=True
+        posts(spark, tables_dir, spread=True), DEFAULT, keep=["post_id", "retrieved_on"], keep_tokens=True
     )
     docs = with_terms(cands, "tokens", "terms", DEFAULT.stop_words)
     model = fit(docs)

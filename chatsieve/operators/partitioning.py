@@ -1,0 +1,21 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has
+    cores, for CPU-bound row work (tokenizing, term counting).
+
+    A small input stored in a few large row groups scans as a few
+    partitions and would leave most cores idle; it is redistributed round
+    robin. An input that already has enough partitions, as any large input
+    has, is returned unchanged, so no shuffle is added at scale. Batch
+    DataFrames only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
