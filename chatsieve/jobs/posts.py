@@ -16,10 +16,11 @@ from chatsieve.functions.text import tokenize as tokenize_col
 from chatsieve.functions.text import word_count as word_count_col
 from chatsieve.jobs.common import DEFAULT, DEFAULT_MATCHABLE, loaded, loaded_tokens, posts
 from chatsieve.operators import validate
-from chatsieve.operators.captures import latest_captures
+from chatsieve.operators.captures import latest_captures, upsert_captures
 from chatsieve.operators.rank import best_per_sender as pick_per_sender
 from chatsieve.operators.rank import number_rows, rank_by_sender as rank_rows, top_k
 from chatsieve.plans import screening
+from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
 
@@ -46,8 +47,6 @@ def load_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows the chat loader rejects, with the first reason, to a
     quarantine table and return it as read back."""
-    from chatsieve.session import fresh_work_dir
-
     out = fresh_work_dir(spark, "quarantine")
     validate.load_with_quarantine(posts(spark, tables_dir), out, keep=["post_id", "retrieved_on"])
     return spark.read.parquet(out)
@@ -215,8 +214,5 @@ def top_posts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 def upsert_posts_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every post: its latest capture, written as a table."""
-    from chatsieve.operators.captures import upsert_captures
-    from chatsieve.session import fresh_work_dir
-
     out = fresh_work_dir(spark, "posts-current")
     return upsert_captures(None, posts(spark, tables_dir), out)

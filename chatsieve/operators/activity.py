@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.mail import message_id, sender_address
-from chatsieve.functions.text import keyword_hit, matched_keywords, string_array
+from chatsieve.functions.text import keyword_hit, matched_keywords
 
 
 def sender_activity(chats: DataFrame, keywords: Sequence[str]) -> DataFrame:
@@ -139,5 +139,5 @@ def approx_length_quantiles(chats: DataFrame, accuracy: int = 10_000) -> DataFra
 __all__ = [
     "sender_activity", "domain_activity", "keyword_mentions", "keyword_daily_counts",
     "keyword_hits", "keyword_cooccurrence", "message_id_collisions",
-    "approx_distinct_authors", "approx_length_quantiles", "string_array",
+    "approx_distinct_authors", "approx_length_quantiles",
 ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from chatsieve.config import DEFAULT_STOP_WORDS, ENGLISH_STOP_WORDS
 from chatsieve.functions.text import (

@@ -7,7 +7,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from chatsieve.functions.mail import bad_address, mail_date, wrap_text
 from chatsieve.sinks.eml import _mail_policy, _parse_message, render_message
