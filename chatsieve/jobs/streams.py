@@ -16,7 +16,9 @@ from chatsieve.sources.tables import read_table
 from chatsieve.streaming import alerts, state
 from chatsieve.streaming.sources import stream_table
 
-FILES_PER_TRIGGER = 1
+# New part files taken per micro-batch: large enough that a big table is a
+# few hundred batches, small enough that one batch fits the cluster.
+FILES_PER_TRIGGER = 1000
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
