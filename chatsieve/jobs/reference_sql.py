@@ -13,6 +13,7 @@ from chatsieve.config import DEFAULT_KEYWORDS, DEFAULT_STOP_WORDS, DELETED_AUTHO
 
 
 def sql_list(words) -> str:
+    """A DuckDB string-list literal."""
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]::VARCHAR[]"
 
 
@@ -26,14 +27,17 @@ VALID_CHAT = (
 
 
 def tokens_of(text: str) -> str:
+    """SQL for the tokens of a text expression."""
     return f"regexp_extract_all(lower({text}), '{TOKEN_PATTERN}')"
 
 
 def terms_of(tokens: str) -> str:
+    """SQL for tokens without the stop words."""
     return f"list_filter({tokens}, lambda t: NOT list_contains({STOP_WORDS}, t))"
 
 
 def matched_of(terms: str, keywords: str = KEYWORDS) -> str:
+    """SQL for the distinct keywords among the terms, ascending."""
     return f"list_sort(list_distinct(list_filter({keywords}, lambda k: list_contains({terms}, k))))"
 
 

@@ -27,6 +27,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_keyword_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for every post that qualifies for screening, appended by a restartable stream."""
     work = fresh_work_dir(spark, "post-alerts")
     alerts.append_alerts(
         alerts.post_alerts(_stream(spark, tables_dir, "posts"), DEFAULT), f"{work}/alerts", f"{work}/checkpoint"
@@ -35,6 +36,7 @@ def stream_keyword_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_chat_keyword_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert for every chat message that mentions a default keyword in more than 10 words."""
     work = fresh_work_dir(spark, "chat-alerts")
     alerts.append_alerts(
         alerts.chat_message_alerts(_stream(spark, tables_dir, "chat_messages"), DEFAULT.with_(min_words=10)),
@@ -44,6 +46,7 @@ def stream_chat_keyword_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_best_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sender's current longest qualifying posts, kept up to date by a stream."""
     work = fresh_work_dir(spark, "best-per-sender")
     version = state.track_best_per_sender(
         _stream(spark, tables_dir, "posts"), f"{work}/state", f"{work}/checkpoint", DEFAULT
@@ -54,6 +57,8 @@ def stream_best_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_keyword_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mention counts per default keyword, maintained by a stream; late rows count in
+    their hour."""
     work = fresh_work_dir(spark, "hourly-keywords")
     state.track_hourly_keyword_counts(
         _stream(spark, tables_dir, "posts"), f"{work}/updates", f"{work}/checkpoint", DEFAULT

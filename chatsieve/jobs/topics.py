@@ -18,19 +18,23 @@ SEED = 20200101
 
 
 def fit(docs: DataFrame, keep=("post_id", "retrieved_on")) -> topics.TopicModel:
+    """Vocabulary and a 40-topic LDA model of ``docs``."""
     vocab = terms.vocabulary(docs, MIN_DOC_FREQ, VOCABULARY_SIZE)
     return topics.fit_topics(docs, vocab, list(keep), TOPICS, ITERATIONS, SUBSAMPLING_RATE, SEED)
 
 
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic's probability of every vocabulary term."""
     return fit(topic_documents(spark, tables_dir)).topic_weights()
 
 
 def topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic's 20 heaviest terms."""
     return topics.top_topic_terms(lda_topics(spark, tables_dir), TERMS_PER_TOPIC)
 
 
 def distinct_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct top terms of all topics in first-seen order."""
     return topics.distinct_topic_terms(topic_terms(spark, tables_dir))
 
 
@@ -40,6 +44,7 @@ def discover_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_topic_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic mixture of every topic document."""
     return fit(topic_documents(spark, tables_dir)).document_topics()
 
 

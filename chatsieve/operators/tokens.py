@@ -26,6 +26,7 @@ def with_tokens(
 
 
 def with_word_count(df: DataFrame, tokens: str = "tokens", out: str = "word_count") -> DataFrame:
+    """Adds ``out``: the number of tokens."""
     return df.withColumn(out, word_count(tokens))
 
 
@@ -33,4 +34,5 @@ def with_terms(
     df: DataFrame, tokens: str = "tokens", out: str = "terms",
     stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
 ) -> DataFrame:
+    """Adds ``out``: the tokens without stop words."""
     return df.withColumn(out, remove_stop_words(tokens, stop_words))

@@ -21,6 +21,7 @@ def select_input_columns(df: DataFrame, columns: Sequence[str] = CHAT_COLUMNS) -
 
 
 def is_complete(columns: Sequence[str] = CHAT_COLUMNS) -> Column:
+    """True when every one of ``columns`` is present."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
@@ -41,18 +42,22 @@ def has_text(text: str = "selftext") -> Column:
 def is_valid_chat(
     columns: Sequence[str] = CHAT_COLUMNS, author: str = "author", text: str = "selftext"
 ) -> Column:
+    """True for a loadable chat: complete, a real author and non-empty text."""
     return is_complete(columns) & is_real_author(author) & has_text(text)
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] = CHAT_COLUMNS) -> DataFrame:
+    """Rows with every input column present."""
     return df.where(is_complete(columns))
 
 
 def drop_deleted_authors(df: DataFrame, author: str = "author") -> DataFrame:
+    """Rows whose author is present and not the deleted-account marker."""
     return df.where(is_real_author(author))
 
 
 def drop_empty_text(df: DataFrame, text: str = "selftext") -> DataFrame:
+    """Rows whose text is present and not exactly empty."""
     return df.where(has_text(text))
 
 

@@ -79,6 +79,7 @@ def latest_version(spark: SparkSession, state_root: str) -> int | None:
 
 
 def read_best(spark: SparkSession, state_root: str, version: int) -> DataFrame:
+    """The per-sender best rows of state version ``version``."""
     return spark.read.parquet(_version_path(state_root, version)).select(*BEST_COLUMNS)
 
 
