@@ -20,7 +20,7 @@ from chatsieve.operators.captures import latest_captures, upsert_captures
 from chatsieve.operators.rank import best_per_sender as pick_per_sender
 from chatsieve.operators.rank import number_rows, rank_by_sender as rank_rows, top_k
 from chatsieve.plans import screening
-from chatsieve.session import fresh_work_dir
+from chatsieve.session import checkpoint_dir, fresh_work_dir
 from chatsieve.sources.tables import read_table
 
 
@@ -195,8 +195,15 @@ def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every screening candidate's rank by length within its sender (ties share a rank)."""
-    return rank_rows(_candidates(spark, tables_dir)).select("post_id", "sender", "word_count", "sender_rank")
+    """Every screening candidate's rank by length within its sender (ties share a rank).
+
+    The ranks are computed from per-(sender, length) counts and joined back,
+    which reads the candidates twice; the narrow candidate rows are
+    checkpointed once so the posts are scanned and tokenized only once.
+    """
+    checkpoint_dir(spark)
+    cands = _candidates(spark, tables_dir).select("post_id", "sender", "word_count").checkpoint(eager=True)
+    return rank_rows(cands).select("post_id", "sender", "word_count", "sender_rank")
 
 
 def best_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:

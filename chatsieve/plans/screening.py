@@ -206,10 +206,18 @@ def screen_by_keyword_lists(
     mails = as_mail(tagged.drop("tokens"), ["list_name"])
     tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order, keys=("list_name", "sender"))
-    w = Window.partitionBy("list_name").orderBy(*screen_order())
-    ranked = best.withColumn("position", F.row_number().over(w))
     if params.k is not None:
-        ranked = ranked.where(F.col("position") <= params.k)
+        # A per-list group limit: each task forwards at most k rows per list.
+        w = Window.partitionBy("list_name").orderBy(*screen_order())
+        ranked = best.withColumn("position", F.row_number().over(w)).where(F.col("position") <= params.k)
+    else:
+        # Uncapped: number all rows globally in (list, result) order, then
+        # restart the count at each list's first row (one row per list).
+        numbered = number_rows(best, [F.col("list_name").asc(), *screen_order()], "_global")
+        firsts = numbered.groupBy("list_name").agg(F.min("_global").alias("_first"))
+        ranked = numbered.join(F.broadcast(firsts), "list_name").withColumn(
+            "position", F.col("_global") - F.col("_first") + 1
+        )
     return ranked.select(
         "list_name", F.col("position").cast("int"), "message_id", "sender", "subject",
         "created_utc", "word_count",

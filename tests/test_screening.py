@@ -111,3 +111,18 @@ def test_flagship_plan_shape(spark, sf0001):
     assert "TakeOrderedAndProject" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert re.search(r"PushedFilters: \[IsNotNull\(domain\)", plan)
+
+
+def test_keyword_lists_uncapped_extends_capped(spark, sf001):
+    from chatsieve.plans.screening import screen_by_keyword_lists
+    from chatsieve.sources.tables import read_table
+
+    posts = read_table(spark, sf001, "posts")
+    lists = read_table(spark, sf001, "keyword_lists")
+    full = sorted(map(tuple, screen_by_keyword_lists(posts, lists, ScreenParams(k=None)).collect()))
+    capped = sorted(map(tuple, screen_by_keyword_lists(posts, lists, ScreenParams(k=20)).collect()))
+    assert capped == [r for r in full if r[1] <= 20]
+    per_list = {}
+    for r in full:
+        per_list.setdefault(r[0], []).append(r[1])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_list.values())
