@@ -10,9 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "chatsieve", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, no web UI.
+    """A session with the settings the jobs assume: adaptive execution with
+    partition coalescing and skew-join splitting, UTC, Arrow for Python
+    batches, no web UI.
 
-    On a cluster leave ``master`` unset and let spark-submit decide.
+    On a cluster leave ``master`` unset and let spark-submit decide, and
+    size ``spark.sql.shuffle.partitions`` for the largest shuffle (about
+    input bytes / 200 MB); adaptive execution coalesces the smaller ones. On
+    a busy shared cluster also set
+    ``spark.sql.adaptive.coalescePartitions.parallelismFirst=false`` so that
+    coalescing aims at the advisory partition size rather than at parallelism.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
