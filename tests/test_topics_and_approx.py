@@ -94,3 +94,17 @@ def test_approx_top_terms(spark, sf001):
     assert all(abs(r.est_freq - freq[r.term]) <= 0.001 * total for r in got)
     assert all(freq[t] >= cut - 0.002 * total for t in returned)
     assert all(t in returned for t, f in freq.items() if f > cut + 0.002 * total)
+
+
+def test_identical_documents_get_identical_mixtures(spark):
+    docs = planted_docs(spark)
+    twins = docs.unionByName(docs.limit(20).withColumn("post_id", F.concat(F.col("post_id"), F.lit("-copy"))))
+    vocab = term_ops.vocabulary(twins, min_doc_freq=5, size=100)
+    model = topic_ops.fit_topics(twins, vocab, ["post_id"], k=3, max_iter=5, seed=11)
+    mix = {(r.post_id, r.topic): r.weight for r in model.document_topics().collect()}
+    copies = {p[:-5] for p, _ in mix if p.endswith("-copy")}
+    assert len(copies) == 20
+    for p in copies:
+        for t in range(3):
+            assert abs(mix[(p, t)] - mix[(p + "-copy", t)]) < 1e-12
+    model.release()
