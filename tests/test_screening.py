@@ -20,6 +20,7 @@ def words(n: int, keyword: str = "gold") -> str:
 
 
 def chats(spark):
+    """Made-up posts for the test: one rule per row."""
     rows = [
         ("p1", "self.a", "ann", "T1", words(51), 10),       # exactly 51 tokens: passes
         ("p2", "self.a", "ann", "T2", words(50), 11),       # 50 tokens: too short

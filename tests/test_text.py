@@ -22,6 +22,7 @@ def test_stop_word_list_sizes():
 
 
 def test_tokenize_edge_cases(spark):
+    # Made-up snippets for the test, one per tokenizer rule.
     cases = {
         "don't": ["don", "t"],
         "$1.25": ["1", "25"],
