@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.config import CHAT_COLUMNS, ScreenParams
+from chatsieve.config import CHAT_COLUMNS, DELETED_AUTHOR, ScreenParams
 from chatsieve.functions.mail import message_id, sender_address
 from chatsieve.functions.text import keyword_hit, matchable_keywords, word_count
 from chatsieve.operators.rank import best_per_sender, number_rows, top_k
@@ -111,7 +111,7 @@ def funnel_counts(chats: DataFrame, params: ScreenParams = ScreenParams()) -> Da
     complete = F.lit(True)
     for c in CHAT_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    not_deleted = complete & (F.col("author") != "[deleted]")
+    not_deleted = complete & (F.col("author") != DELETED_AUTHOR)
     not_empty = not_deleted & (F.col("selftext") != "")
     tokenized = with_tokens(chats.select(*CHAT_COLUMNS), "selftext", "tokens", params.token_pattern)
     wc = word_count("tokens")
