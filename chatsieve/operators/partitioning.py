@@ -12,9 +12,11 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     A small input stored in a few large row groups scans as a few
     partitions and would leave most cores idle; it is redistributed round
     robin. An input that already has enough partitions, as any large input
-    has, is returned unchanged, so no shuffle is added at scale. Batch
-    DataFrames only.
+    has, is returned unchanged, so no shuffle is added at scale. A stream
+    is returned unchanged as well.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

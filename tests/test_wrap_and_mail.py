@@ -102,3 +102,17 @@ def test_render_parse_round_trip():
             assert back["position"] == i
             cte = "7bit" if body.isascii() and len(body) <= 998 else "quoted-printable"
             assert f"Content-Transfer-Encoding: {cte}" in raw
+
+
+def test_bad_sender_fails_the_render_when_asked(spark):
+    from pyspark.errors import PySparkException
+
+    from chatsieve.sinks.eml import render_mime
+
+    rows = [(1, "1@x", "a b@x", "s", 0, "body")]
+    df = spark.createDataFrame(rows, "position int, message_id string, sender string, subject string, "
+                                     "created_utc long, body string")
+    marked = render_mime(df).first()
+    assert marked.error == "bad_address" and marked.eml is None
+    with pytest.raises(PySparkException):
+        render_mime(df, on_error="fail").collect()
