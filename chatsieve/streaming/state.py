@@ -2,11 +2,16 @@
 counts.
 
 Per-sender best posts keep every tie, so their state is a table rather than
-a fixed-size value per key: micro-batch N reads state version N-1, merges the
-batch's candidates into it and writes version N. A replayed batch rewrites
-its own version from the same inputs, so a restart neither loses nor repeats
-anything. The merge only moves the batch's best rows per sender and the
-current state (one row per sender plus ties), never the history of posts.
+a fixed-size value per key. It is kept as a log with snapshots: micro-batch
+N writes only its own best rows per sender (delta N), and every
+``COMPACT_EVERY`` batches the last snapshot and the deltas since are merged
+into a new snapshot. The state after batch N is the best rows of the last
+snapshot before N plus the deltas after it; this holds because a sender's
+overall best rows are also best within their own batch. A batch therefore
+costs its own size, and the whole state is rewritten only once per
+``COMPACT_EVERY`` batches. A replayed batch rewrites its own delta (and
+snapshot) from the same inputs, so a restart neither loses nor repeats
+anything.
 
 Hourly keyword counts are a streaming aggregation on (hour, keyword) in
 update mode. Rows may arrive months late and must still count, so there is no
@@ -28,26 +33,48 @@ from chatsieve.plans.screening import candidates
 from chatsieve.streaming.sources import run_available
 
 BEST_COLUMNS = ("sender", "post_id", "created_utc", "word_count")
+BEST_SCHEMA = "sender string, post_id string, created_utc bigint, word_count int"
 
+# Batches between two snapshots of the per-sender state.
+COMPACT_EVERY = 16
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/version={batch_id}"
 
+def _delta_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/delta/batch={batch_id}"
 
-def merge_best(state: DataFrame | None, batch: DataFrame, pick: str = "longest") -> DataFrame:
-    """New per-sender best rows from the current ones and a batch of
-    candidates (columns of BEST_COLUMNS). Ties keep every row."""
-    local = best_per_sender(batch.select(*BEST_COLUMNS), pick=pick)
-    combined = local if state is None else state.select(*BEST_COLUMNS).unionByName(local)
-    return best_per_sender(combined, pick=pick)
+
+def _snapshot_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/snapshot/batch={batch_id}"
+
+
+def _snapshot_before(batch_id: int, every: int) -> int | None:
+    """The last batch before ``batch_id`` that wrote a snapshot."""
+    prior = batch_id - 1
+    snap = prior - (prior + 1) % every
+    return snap if snap >= 0 else None
+
+
+def state_paths(root: str, batch_id: int, every: int = COMPACT_EVERY) -> list[str]:
+    """The snapshot and deltas whose union holds the state after
+    ``batch_id``: at most ``every`` + 1 folders."""
+    snap = _snapshot_before(batch_id, every)
+    first = 0 if snap is None else snap + 1
+    paths = [] if snap is None else [_snapshot_path(root, snap)]
+    return paths + [_delta_path(root, i) for i in range(first, batch_id + 1)]
+
+
+def merge_best(parts: DataFrame, pick: str = "longest") -> DataFrame:
+    """Per-sender best rows of candidates or of a union of state parts
+    (columns of BEST_COLUMNS). Ties keep every row."""
+    return best_per_sender(parts.select(*BEST_COLUMNS), pick=pick)
 
 
 def track_best_per_sender(posts: DataFrame, state_root: str, checkpoint: str,
-                          params: ScreenParams = ScreenParams()) -> int | None:
+                          params: ScreenParams = ScreenParams(),
+                          every: int = COMPACT_EVERY) -> int | None:
     """Run the stream of ``posts`` until the available input is processed,
-    keeping each sender's best candidates in versions under ``state_root``.
-    Returns the id of the last batch, whose version is the current state
-    (None when nothing was ever processed)."""
+    keeping each sender's best candidates under ``state_root``. Returns the
+    id of the last batch (None when nothing was ever processed)."""
     spark = posts.sparkSession
     found = candidates(posts, params, keep=["post_id"]).select(
         "sender", "post_id", "created_utc", F.col("word_count").cast("int")
@@ -55,32 +82,35 @@ def track_best_per_sender(posts: DataFrame, state_root: str, checkpoint: str,
     last: list[int] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        previous = None
-        if batch_id > 0:
-            previous = batch.sparkSession.read.parquet(_version_path(state_root, batch_id - 1))
-        merged = merge_best(previous, batch, params.pick)
-        merged.write.mode("overwrite").parquet(_version_path(state_root, batch_id))
+        merge_best(batch, params.pick).write.mode("overwrite").parquet(_delta_path(state_root, batch_id))
+        if batch_id % every == every - 1:
+            paths = state_paths(state_root, batch_id, every)
+            parts = batch.sparkSession.read.schema(BEST_SCHEMA).parquet(*paths)
+            merge_best(parts, params.pick).write.mode("overwrite").parquet(_snapshot_path(state_root, batch_id))
         last.append(batch_id)
 
     run_available(found.writeStream.foreachBatch(step), checkpoint)
     if last:
         return last[-1]
-    return latest_version(spark, state_root)
+    return latest_batch(spark, state_root)
 
 
-def latest_version(spark: SparkSession, state_root: str) -> int | None:
-    """The highest version written under ``state_root`` (None if none)."""
+def latest_batch(spark: SparkSession, state_root: str) -> int | None:
+    """The newest batch that wrote a delta under ``state_root`` (None if
+    none)."""
     try:
-        versions = spark.read.parquet(state_root).select("version").distinct()
+        batches = spark.read.parquet(f"{state_root.rstrip('/')}/delta").select("batch")
     except Exception:
         return None
-    top = versions.agg(F.max("version")).first()[0]
+    top = batches.agg(F.max("batch")).first()[0]
     return None if top is None else int(top)
 
 
-def read_best(spark: SparkSession, state_root: str, version: int) -> DataFrame:
-    """The per-sender best rows of state version ``version``."""
-    return spark.read.parquet(_version_path(state_root, version)).select(*BEST_COLUMNS)
+def read_best(spark: SparkSession, state_root: str, batch_id: int, pick: str = "longest",
+              every: int = COMPACT_EVERY) -> DataFrame:
+    """Each sender's best rows after batch ``batch_id``."""
+    parts = spark.read.schema(BEST_SCHEMA).parquet(*state_paths(state_root, batch_id, every))
+    return merge_best(parts, pick)
 
 
 def hourly_keyword_counts(posts: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:

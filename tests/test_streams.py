@@ -51,7 +51,7 @@ def test_post_streams_survive_restarts(spark, sf001):
                                                 .parquet(inbox), params), f"{work}/alerts", f"{work}/ck-alerts")
         version = state.track_best_per_sender(
             spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox),
-            f"{work}/best", f"{work}/ck-best", params,
+            f"{work}/best", f"{work}/ck-best", params, every=2,
         )
         state.track_hourly_keyword_counts(
             spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(inbox),
@@ -69,7 +69,7 @@ def test_post_streams_survive_restarts(spark, sf001):
 
     con = duck(sf001)
     assert rows_of_spark(spark.read.parquet(f"{work}/alerts")) == rows_of_duck(con, reference_sql.STREAM_KEYWORD_ALERTS)
-    assert rows_of_spark(state.read_best(spark, f"{work}/best", version)) == rows_of_duck(
+    assert rows_of_spark(state.read_best(spark, f"{work}/best", version, every=2)) == rows_of_duck(
         con, reference_sql.STREAM_BEST_PER_SENDER
     )
     assert rows_of_spark(state.read_hourly_counts(spark, f"{work}/hourly")) == rows_of_duck(
