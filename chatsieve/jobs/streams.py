@@ -60,7 +60,9 @@ def stream_keyword_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFr
     """Hourly mention counts per default keyword, maintained by a stream; late rows count in
     their hour."""
     work = fresh_work_dir(spark, "hourly-keywords")
-    state.track_hourly_keyword_counts(
+    last = state.track_hourly_keyword_counts(
         _stream(spark, tables_dir, "posts"), f"{work}/updates", f"{work}/checkpoint", DEFAULT
     )
-    return state.read_hourly_counts(spark, f"{work}/updates")
+    if last is None:
+        return spark.createDataFrame([], "window_start timestamp, keyword string, posts bigint")
+    return state.read_hourly_counts(spark, f"{work}/updates", last)

@@ -16,7 +16,8 @@ anything.
 Hourly keyword counts are a streaming aggregation on (hour, keyword) in
 update mode. Rows may arrive months late and must still count, so there is no
 watermark; the state holds one counter per (hour, keyword), bounded by the
-time span times the keyword list, not by the number of posts.
+time span times the keyword list, not by the number of posts. The changed
+counters of each batch go to the same kind of log, compacted the same way.
 """
 
 from __future__ import annotations
@@ -126,26 +127,49 @@ def hourly_keyword_counts(posts: DataFrame, params: ScreenParams = ScreenParams(
     return hits.groupBy("window_start", "keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def latest_counts(parts: DataFrame) -> DataFrame:
+    """For each (window_start, keyword) its counter from the newest batch."""
+    w = Window.partitionBy("window_start", "keyword").orderBy(F.col("_batch").desc())
+    return (
+        parts.withColumn("_latest", F.row_number().over(w))
+        .where(F.col("_latest") == 1)
+        .select("window_start", "keyword", F.col("posts").cast("long"), "_batch")
+    )
+
+
+COUNTS_SCHEMA = "window_start timestamp, keyword string, posts bigint, _batch bigint"
+
+
 def track_hourly_keyword_counts(posts: DataFrame, updates_root: str, checkpoint: str,
-                                params: ScreenParams = ScreenParams()) -> None:
-    """Maintain the hourly counts from a stream; every micro-batch writes the
-    counters it changed to ``updates_root/batch=<id>`` (rewritten when the
-    batch is replayed)."""
+                                params: ScreenParams = ScreenParams(),
+                                every: int = COMPACT_EVERY) -> int | None:
+    """Maintain the hourly counts from a stream. Every micro-batch writes the
+    counters it changed as a delta, and every ``every`` batches the latest
+    counters are compacted into a snapshot, as for the per-sender state.
+    Returns the id of the last batch (None when nothing was ever processed)."""
+    spark = posts.sparkSession
     counts = hourly_keyword_counts(posts, params)
+    last: list[int] = []
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_root.rstrip('/')}/batch={batch_id}")
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            _delta_path(updates_root, batch_id)
+        )
+        if batch_id % every == every - 1:
+            paths = state_paths(updates_root, batch_id, every)
+            parts = batch.sparkSession.read.schema(COUNTS_SCHEMA).parquet(*paths)
+            latest_counts(parts).write.mode("overwrite").parquet(_snapshot_path(updates_root, batch_id))
+        last.append(batch_id)
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(step), checkpoint)
+    if last:
+        return last[-1]
+    return latest_batch(spark, updates_root)
 
 
-def read_hourly_counts(spark: SparkSession, updates_root: str) -> DataFrame:
-    """Current counters: for each (window_start, keyword) the value of its
-    latest update."""
-    updates = spark.read.parquet(updates_root)
-    w = Window.partitionBy("window_start", "keyword").orderBy(F.col("batch").desc())
-    return (
-        updates.withColumn("_latest", F.row_number().over(w))
-        .where(F.col("_latest") == 1)
-        .select("window_start", "keyword", F.col("posts").cast("long"))
-    )
+def read_hourly_counts(spark: SparkSession, updates_root: str, batch_id: int,
+                       every: int = COMPACT_EVERY) -> DataFrame:
+    """Current counters after batch ``batch_id``: window_start, keyword,
+    posts."""
+    parts = spark.read.schema(COUNTS_SCHEMA).parquet(*state_paths(updates_root, batch_id, every))
+    return latest_counts(parts).drop("_batch")

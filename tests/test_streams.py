@@ -53,11 +53,11 @@ def test_post_streams_survive_restarts(spark, sf001):
             spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox),
             f"{work}/best", f"{work}/ck-best", params, every=2,
         )
-        state.track_hourly_keyword_counts(
-            spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(inbox),
-            f"{work}/hourly", f"{work}/ck-hourly", params,
+        hourly = state.track_hourly_keyword_counts(
+            spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox),
+            f"{work}/hourly", f"{work}/ck-hourly", params, every=3,
         )
-        return version
+        return version, hourly
 
     feed(files, inbox, [0])
     run_all()
@@ -65,14 +65,14 @@ def test_post_streams_survive_restarts(spark, sf001):
     run_all()
     run_all()
     feed(files, inbox, [3])
-    version = run_all()
+    version, hourly = run_all()
 
     con = duck(sf001)
     assert rows_of_spark(spark.read.parquet(f"{work}/alerts")) == rows_of_duck(con, reference_sql.STREAM_KEYWORD_ALERTS)
     assert rows_of_spark(state.read_best(spark, f"{work}/best", version, every=2)) == rows_of_duck(
         con, reference_sql.STREAM_BEST_PER_SENDER
     )
-    assert rows_of_spark(state.read_hourly_counts(spark, f"{work}/hourly")) == rows_of_duck(
+    assert rows_of_spark(state.read_hourly_counts(spark, f"{work}/hourly", hourly, every=3)) == rows_of_duck(
         con, reference_sql.STREAM_KEYWORD_COUNTS_HOURLY
     )
 
