@@ -32,7 +32,7 @@ def chats_to_eml(
     subject, created_utc, body, error (why no message was written) and
     wrapped_body (the text part read back from the written folder).
     """
-    chats = scan_json(spark, input_path, glob)
+    chats = scan_json(spark, input_path, glob, line_numbers=False)
     screened = screen(chats, params) if params.k is not None else screen_numbered(chats, params)
     # Materialized once: the same rows feed the messages and the report.
     checkpoint_dir(spark)
