@@ -61,7 +61,7 @@ def screen_sql(source: str, min_words: int = 50, keywords: str = KEYWORDS, pick:
     extra_cols = "".join(f", {c}" for c in extra)
     extra_order = "".join(f", {c}" for c in extra)
     fn = "row_number()" if one_per_sender else "rank()"
-    tie = ", created_utc, subject, body" + extra_order if one_per_sender else ""
+    tie = ", created_utc, subject, body" + extra_order + ", message_id" if one_per_sender else ""
     ranked = f"""
 WITH src AS ({source}),
 toks AS (SELECT *, {tokens_of('selftext')} AS tokens FROM src WHERE {VALID_CHAT}),
@@ -80,8 +80,8 @@ best AS (
         return ranked + f"\nSELECT {cols}message_id, sender, subject, created_utc, body, word_count FROM best"
     return ranked + f"""
 SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY word_count DESC, sender, created_utc, subject, body{extra_order})
-              AS INTEGER) AS position,
+  SELECT CAST(row_number() OVER (ORDER BY word_count DESC, sender, created_utc, subject, body{extra_order},
+                                  message_id) AS INTEGER) AS position,
          {cols}message_id, sender, subject, created_utc, body, word_count
   FROM best
 ) WHERE position <= {cap}"""
@@ -373,7 +373,7 @@ best AS (
 )
 SELECT list_name, position, message_id, sender, subject, created_utc, word_count FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY list_name
-                                    ORDER BY word_count DESC, sender, created_utc, subject, body)
+                                    ORDER BY word_count DESC, sender, created_utc, subject, body, message_id)
                  AS INTEGER) AS position
   FROM best
 ) WHERE position <= 1000"""

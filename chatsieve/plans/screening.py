@@ -67,10 +67,15 @@ def as_mail(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def screen_order(extra: Sequence[str] = ()) -> list[Column]:
-    """Result order: longest first, then a fixed order on the mail fields."""
+    """Result order: longest first, then a fixed order on the mail fields.
+
+    The message id comes last: two rows can agree on every other field yet
+    differ in it (an '@' inside the author name shifts the domain), and it
+    makes the order total on the output columns.
+    """
     return [
         F.col("word_count").desc(),
-        *[F.col(c).asc() for c in ("sender", "created_utc", "subject", "body", *extra)],
+        *[F.col(c).asc() for c in ("sender", "created_utc", "subject", "body", *extra, "message_id")],
     ]
 
 
@@ -88,7 +93,7 @@ def screen(
     ``tie_extra`` names extra columns that end the tie order.
     """
     mails = as_mail(candidates(chats, params, keep), keep)
-    tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", *tie_extra)]
+    tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", *tie_extra, "message_id")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order)
     if params.k is None:
         return best
@@ -204,7 +209,7 @@ def screen_by_keyword_lists(
         )
         tagged = keyed.join(found, "_row").drop("_row")
     mails = as_mail(tagged.drop("tokens"), ["list_name"])
-    tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body")]
+    tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", "message_id")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order, keys=("list_name", "sender"))
     if params.k is not None:
         # A per-list group limit: each task forwards at most k rows per list.
