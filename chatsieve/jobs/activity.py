@@ -25,6 +25,13 @@ def keyword_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.keyword_daily_counts(loaded_tokens(spark, tables_dir), DEFAULT_MATCHABLE)
 
 
+def keyword_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Monday-started UTC week and default keyword: posts mentioning it, distinct senders,
+    the previous week's posts and the week-over-week change; the batch view of the hourly
+    keyword stream."""
+    return activity.keyword_weekly_trend(loaded_tokens(spark, tables_dir), DEFAULT_MATCHABLE)
+
+
 def keyword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded chat and default keyword it mentions: how many of its terms equal the keyword."""
     return activity.keyword_hits(

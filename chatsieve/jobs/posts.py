@@ -19,9 +19,11 @@ from chatsieve.operators import validate
 from chatsieve.operators.captures import latest_captures, upsert_captures
 from chatsieve.operators.rank import best_per_sender as pick_per_sender
 from chatsieve.operators.rank import number_rows, rank_by_sender as rank_rows, top_k
+from chatsieve.operators.threads import reply_threads
 from chatsieve.plans import screening
 from chatsieve.session import checkpoint_dir, fresh_work_dir
 from chatsieve.sources.tables import read_table
+from chatsieve.streaming.alerts import chat_message_alerts
 
 
 def select_input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +123,14 @@ def screen_other_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return screening.screen(chats, DEFAULT.with_(min_words=10))
 
 
+def screen_reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every chat message that would raise an alert (more than 10 words, a default keyword),
+    together with each message up its reply chain, so a reviewer reads it in context."""
+    messages = read_table(spark, tables_dir, "chat_messages")
+    flagged = chat_message_alerts(messages, DEFAULT.with_(min_words=10), keep=["reply_to"])
+    return reply_threads(flagged, messages)
+
+
 def screen_by_keyword_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship screening once per named keyword list of the keyword table, in one pass."""
     return screening.screen_by_keyword_lists(

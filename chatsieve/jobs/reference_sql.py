@@ -268,6 +268,18 @@ hits AS (
 )
 SELECT day, keyword, count(*) AS posts, count(DISTINCT sender) AS senders FROM hits GROUP BY day, keyword"""
 
+KEYWORD_TREND_WEEKLY = f"""
+WITH {LOADED},
+hits AS (
+  SELECT CAST(date_trunc('week', make_timestamp(created_utc * 1000000)) AS DATE) AS week, sender,
+         unnest({matched_of('terms')}) AS keyword
+  FROM loaded
+),
+weekly AS (SELECT week, keyword, count(*) AS posts, count(DISTINCT sender) AS senders FROM hits GROUP BY week, keyword)
+SELECT w.week, w.keyword, w.posts, w.senders, coalesce(p.posts, 0) AS previous_posts,
+       w.posts - coalesce(p.posts, 0) AS change
+FROM weekly w LEFT JOIN weekly p ON p.keyword = w.keyword AND p.week = w.week - 7"""
+
 KEYWORD_HITS = f"""
 WITH {LOADED},
 hits AS (SELECT post_id, retrieved_on, terms, unnest({matched_of('terms')}) AS keyword FROM loaded)
@@ -351,6 +363,19 @@ m AS (SELECT *, {matched_of(terms_of('tokens'))} AS matched FROM t WHERE len(tok
 SELECT message_id, room, sender, sent_at, CAST(len(tokens) AS INTEGER) AS word_count, matched
 FROM m WHERE len(matched) > 0"""
 
+SCREEN_REPLY_THREADS = f"""
+WITH RECURSIVE flagged AS (
+  SELECT message_id, reply_to, sent_at FROM ({STREAM_CHAT_KEYWORD_ALERTS}) JOIN chat_messages USING (message_id, sent_at)
+),
+chain(flagged_id, depth, message_id, reply_to, sent_at) AS (
+  SELECT message_id, 0, message_id, reply_to, sent_at FROM flagged
+  UNION ALL
+  SELECT c.flagged_id, c.depth + 1, m.message_id, m.reply_to, m.sent_at
+  FROM chain c JOIN chat_messages m ON m.message_id = c.reply_to AND m.sent_at < c.sent_at
+)
+SELECT c.flagged_id, c.depth, m.message_id, m.room, m.sender, m.sent_at, m.reply_to, m.body
+FROM chain c JOIN chat_messages m USING (message_id)"""
+
 SCREEN_BY_KEYWORD_LISTS = f"""
 WITH {LOADED},
 kw AS (
@@ -415,6 +440,7 @@ BY_JOB = {
     "sender_activity": SENDER_ACTIVITY,
     "domain_activity": DOMAIN_ACTIVITY,
     "keyword_daily_counts": KEYWORD_DAILY_COUNTS,
+    "keyword_trend_weekly": KEYWORD_TREND_WEEKLY,
     "keyword_hits": KEYWORD_HITS,
     "keyword_cooccurrence": KEYWORD_COOCCURRENCE,
     "message_id_collisions": MESSAGE_ID_COLLISIONS,
@@ -426,4 +452,5 @@ BY_JOB = {
     "stream_best_per_sender": STREAM_BEST_PER_SENDER,
     "stream_keyword_counts_hourly": STREAM_KEYWORD_COUNTS_HOURLY,
     "stream_chat_keyword_alerts": STREAM_CHAT_KEYWORD_ALERTS,
+    "screen_reply_threads": SCREEN_REPLY_THREADS,
 }

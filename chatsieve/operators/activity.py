@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatsieve.functions.mail import message_id, sender_address
@@ -66,6 +66,33 @@ def keyword_daily_counts(chats: DataFrame, keywords: Sequence[str]) -> DataFrame
     )
 
 
+def keyword_weekly_trend(chats: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Per week (Monday to Sunday, UTC) and keyword, for every week in which
+    the keyword is mentioned: posts mentioning it, their distinct senders, the
+    posts of the calendar week before (0 when it had none) and the change.
+
+    The weekly counts are aggregated first; the previous week comes from a
+    window over those counts, partitioned by keyword, whose rows per keyword
+    are bounded by the weeks of the data's time span, not by its size.
+    """
+    epoch_day = F.floor(F.col("created_utc") / F.lit(86400)).cast("int")
+    # Day 0 (1970-01-01) was a Thursday, three days after a Monday.
+    week = F.date_from_unix_date(epoch_day - F.pmod(epoch_day + F.lit(3), F.lit(7)))
+    rows = keyword_mentions(
+        chats.withColumn("week", week).withColumn("sender", sender_address()), keywords, ["week", "sender"]
+    )
+    weekly = rows.groupBy("week", "keyword").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("sender").alias("senders")
+    )
+    by_week = Window.partitionBy("keyword").orderBy("week")
+    previous = F.when(
+        F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("posts").over(by_week)
+    ).otherwise(F.lit(0).cast("long"))
+    return weekly.withColumn("previous_posts", previous).withColumn(
+        "change", F.col("posts") - F.col("previous_posts")
+    )
+
+
 def keyword_hits(chats: DataFrame, keywords: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Per chat and mentioned keyword: how many of its terms equal it."""
     rows = keyword_mentions(chats, keywords, [*keep, "tokens"])

@@ -7,6 +7,8 @@ checkpoint makes the output exactly-once across stops and restarts.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +30,23 @@ def post_alerts(posts: DataFrame, params: ScreenParams = ScreenParams()) -> Data
     )
 
 
-def chat_message_alerts(messages: DataFrame, params: ScreenParams = ScreenParams(min_words=10)) -> DataFrame:
+def chat_message_alerts(messages: DataFrame, params: ScreenParams = ScreenParams(min_words=10),
+                        keep: Sequence[str] = ()) -> DataFrame:
     """Chat messages with more than ``min_words`` tokens mentioning a keyword:
     message_id, room, sender, sent_at, word_count, matched (distinct keywords
-    found, ascending). System messages (no sender) never alert."""
+    found, ascending), then the ``keep`` columns. System messages (no sender)
+    never alert. Works on a stream and on a table alike."""
     kws = matchable_keywords(params.keywords, params.stop_words, params.token_pattern)
     chats = messages.select(
-        "message_id", "sent_at",
+        "message_id", "sent_at", *keep,
         F.col("room").alias("domain"), F.col("sender").alias("author"),
         F.lit("").alias("title"), F.col("body").alias("selftext"),
         F.col("sent_at").alias("created_utc"),
     )
-    long_ = long_chats(chats, params, keep=["message_id", "sent_at"])
+    long_ = long_chats(chats, params, keep=["message_id", "sent_at", *keep])
     found = long_.select(
         "message_id", F.col("domain").alias("room"), F.col("author").alias("sender"), "sent_at",
-        F.col("word_count").cast("int"), matched_keywords("tokens", kws).alias("matched"),
+        F.col("word_count").cast("int"), matched_keywords("tokens", kws).alias("matched"), *keep,
     )
     return found.where(F.size("matched") > 0)
 
