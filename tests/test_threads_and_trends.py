@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from chatsieve.config import DEFAULT_KEYWORDS
 from chatsieve.operators.activity import keyword_weekly_trend
-from chatsieve.operators.threads import reply_chains, reply_threads
+from chatsieve.operators.threads import broadcast_row_limit, reply_chains, reply_threads
 from chatsieve.operators.tokens import with_tokens
 
 MESSAGES = T.StructType(
@@ -76,6 +76,29 @@ def test_reply_chains_equal_a_brute_force_walk(spark):
     assert max(d for _, d, _ in got) == 3
 
 
+def test_reply_chains_are_the_same_when_the_frontier_is_shuffled(spark):
+    rows = _messages()
+    messages = spark.createDataFrame(rows, MESSAGES)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert broadcast_row_limit(spark) == 0
+        got = Counter(tuple(r) for r in reply_chains(messages, messages).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == _brute_chains(rows, [r[0] for r in rows])
+
+
+def test_broadcast_row_limit_reads_the_threshold_units(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for value, rows in (("10485760", 163840), ("10MB", 163840), ("1g", 16777216), ("64b", 1)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+            assert broadcast_row_limit(spark) == rows
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_reply_threads_carry_the_context_of_each_level(spark):
     rows = _messages()
     messages = spark.createDataFrame(rows, MESSAGES)
