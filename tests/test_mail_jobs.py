@@ -4,11 +4,16 @@ dump keeps result order, and topic-document ids are unique."""
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from chatsieve.jobs import activity, mail, posts
 from chatsieve.jobs.reference_sql import SCREEN_CHATS
+from chatsieve.sinks.eml import read_eml_folders_by, render_mime, write_eml_folders_by
 from tests.conftest import duck
 from tests.test_wrap_and_mail import wrap_reference
 
@@ -43,6 +48,18 @@ def test_render_and_export_laws(spark, sf001):
     assert exported == expected
 
 
+def test_dump_by_domain_holds_the_exported_messages_in_their_domain_folders(spark, sf001):
+    exported = Counter(
+        (r.message_id, r.sender, r.subject, r.mail_date, r.wrapped_body) for r in mail.export_eml(spark, sf001).collect()
+    )
+    by_domain = mail.mail_dump_by_domain(spark, sf001).collect()
+    assert Counter((r.message_id, r.sender, r.subject, r.mail_date, r.wrapped_body) for r in by_domain) == exported
+    for r in by_domain:
+        assert r.domain == r.message_id.split("@", 1)[1]
+        assert r.sender.endswith("@" + r.domain)
+    assert len({r.domain for r in by_domain}) > 1
+
+
 def test_single_file_dump_keeps_order(spark, sf001):
     want = [(w[1], w[2]) for w in expected_messages(sf001) if not is_bad(w[2])]
     got = sorted(mail.mail_dump_single_file(spark, sf001).collect(), key=lambda r: r.seq)
@@ -55,3 +72,21 @@ def test_row_ids_are_unique(spark, sf001):
     assert len({r.row_id for r in rows}) == len(rows)
     docs = Counter(r.post_id for r in posts.min_word_filter(spark, sf001).collect())
     assert Counter(r.post_id for r in rows) == docs
+
+
+def test_dump_folders_by_odd_domain_values(spark):
+    # Made-up screened rows; the domains need escaping in folder names or look like numbers.
+    domains = ["self.x", "a/b", "x=y", "123", "100%", "self.x", "é.example"]
+    rows = [
+        (i + 1, f"{1600000000 + i}@{d}", f"user{i}@{d}", f"subject {i}", 1600000000 + i, f"body {i}")
+        for i, d in enumerate(domains)
+    ]
+    screened = spark.createDataFrame(
+        rows, "position int, message_id string, sender string, subject string, created_utc long, body string"
+    )
+    out = os.path.join(tempfile.mkdtemp(prefix="by-domain-"), "dump")
+    write_eml_folders_by(render_mime(screened), out, F.split(F.col("message_id"), "@", 2).getItem(1))
+    got = Counter((r.domain, r.message_id, r.sender) for r in read_eml_folders_by(spark, out, "domain").collect())
+    # The non-ASCII sender is not a plain address, so its message is not written.
+    assert got == Counter((d, mid, snd) for _, mid, snd, _, _, _ in rows for d in [mid.split("@", 1)[1]] if d != "é.example")
+    assert len([n for n in os.listdir(out) if n.startswith("domain=")]) == 5
