@@ -181,7 +181,8 @@ def screen_by_keyword_lists(
     table = normalized_keyword_table(keyword_lists)
     long_ = long_chats(chats, params)
     pairs = table.limit(LITERAL_KEYWORD_PAIRS_LIMIT + 1).collect()
-    if len(pairs) <= LITERAL_KEYWORD_PAIRS_LIMIT:
+    few_lists = len(pairs) <= LITERAL_KEYWORD_PAIRS_LIMIT
+    if few_lists:
         by_list: dict[str, list[str]] = {}
         for row in pairs:
             by_list.setdefault(row["list_name"], []).append(row["keyword"])
@@ -200,14 +201,21 @@ def screen_by_keyword_lists(
         usable = table.where(
             F.col("keyword").rlike(f"^(?:{params.token_pattern})$") & ~F.col("keyword").isin(stop)
         )
-        keyed = long_.withColumn("_row", F.monotonically_increasing_id())
+        # Rows are keyed by their content, which every evaluation of the plan
+        # computes alike (a generated id could differ between the two uses of
+        # the rows). Copies share a key and, having the same tokens, the same
+        # lists; two 64-bit hashes make a clash of different rows negligible.
+        fields = [F.col(c) for c in CHAT_COLUMNS]
+        keyed = long_.withColumns({
+            "_k1": F.xxhash64(*fields), "_k2": F.xxhash64(F.lit("second hash"), *fields),
+        })
         found = (
-            keyed.select("_row", F.explode(F.array_distinct("tokens")).alias("keyword"))
+            keyed.select("_k1", "_k2", F.explode(F.array_distinct("tokens")).alias("keyword"))
             .join(usable, "keyword")
-            .select("_row", "list_name")
+            .select("_k1", "_k2", "list_name")
             .distinct()
         )
-        tagged = keyed.join(found, "_row").drop("_row")
+        tagged = keyed.join(found, ["_k1", "_k2"]).drop("_k1", "_k2")
     mails = as_mail(tagged.drop("tokens"), ["list_name"])
     tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", "message_id")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order, keys=("list_name", "sender"))
@@ -217,10 +225,11 @@ def screen_by_keyword_lists(
         ranked = best.withColumn("position", F.row_number().over(w)).where(F.col("position") <= params.k)
     else:
         # Uncapped: number all rows globally in (list, result) order, then
-        # restart the count at each list's first row (one row per list).
+        # restart the count at each list's first row (one row per list). The
+        # first rows are broadcast when the lists are known to be few.
         numbered = number_rows(best, [F.col("list_name").asc(), *screen_order()], "_global")
         firsts = numbered.groupBy("list_name").agg(F.min("_global").alias("_first"))
-        ranked = numbered.join(F.broadcast(firsts), "list_name").withColumn(
+        ranked = numbered.join(F.broadcast(firsts) if few_lists else firsts, "list_name").withColumn(
             "position", F.col("_global") - F.col("_first") + 1
         )
     return ranked.select(

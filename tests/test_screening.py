@@ -127,3 +127,26 @@ def test_keyword_lists_uncapped_extends_capped(spark, sf001):
     for r in full:
         per_list.setdefault(r[0], []).append(r[1])
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_list.values())
+
+
+def test_keyword_lists_matched_by_join_equal_the_literal_match(spark, sf001, data_root, monkeypatch):
+    from chatsieve.jobs import posts as jobs
+    from chatsieve.jobs.reference_sql import SCREEN_BY_KEYWORD_LISTS
+    from chatsieve.plans import screening
+    from chatsieve.sources.tables import read_table
+    from tests.conftest import duck, rows_of_duck, rows_of_spark
+
+    for tables in (sf001, f"{data_root}/odd"):
+        literal = rows_of_spark(jobs.screen_by_keyword_lists(spark, tables))
+        chats_ = read_table(spark, tables, "posts")
+        lists = read_table(spark, tables, "keyword_lists")
+        uncapped = ScreenParams(k=None)
+        literal_all = rows_of_spark(screening.screen_by_keyword_lists(chats_, lists, uncapped))
+        # Every keyword table now counts as large, so keywords are matched by a join.
+        monkeypatch.setattr(screening, "LITERAL_KEYWORD_PAIRS_LIMIT", 0)
+        joined = rows_of_spark(jobs.screen_by_keyword_lists(spark, tables))
+        joined_all = rows_of_spark(screening.screen_by_keyword_lists(chats_, lists, uncapped))
+        monkeypatch.undo()
+        assert joined == literal == rows_of_duck(duck(tables), SCREEN_BY_KEYWORD_LISTS)
+        assert joined_all == literal_all
+        assert sum(joined_all.values()) >= sum(joined.values()) > 0
