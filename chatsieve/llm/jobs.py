@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import packing, pii, quality, repeats, token_files
+from chatsieve.llm import packing, pii, quality, repeats, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -71,3 +71,12 @@ def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document has."""
     left = repeats.without_repeats(read_table(spark, tables_dir, "documents"), REPEATED_WORDS)
     return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxic_models.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxic_models.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
