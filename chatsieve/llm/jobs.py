@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import packing, pii, quality, repeats, token_files, toxicity as toxic_models
+from chatsieve.llm import packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxic_models.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxic_models.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies of every document, and its number of links."""
+    return similar.similar_classes(read_table(spark, tables_dir, "documents"))
