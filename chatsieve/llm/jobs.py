@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
+from chatsieve.llm import lines, packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -85,3 +85,10 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies of every document, and its number of links."""
     return similar.similar_classes(read_table(spark, tables_dir, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, and
+    what is left without them."""
+    left = lines.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))
