@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import lines, packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
+from chatsieve.llm import leaks, lines, packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     what is left without them."""
     left = lines.without_repeated_lines(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("text_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, whole or paraphrased."""
+    return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
