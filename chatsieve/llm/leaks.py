@@ -192,8 +192,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     benchmark item found in it.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``; items and documents without words are never found. Case,
-    punctuation and digits do not count.
+    ``text``; items and documents without words are never found. The case of
+    ASCII letters, ASCII punctuation and digits do not count.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     benchmark = benchmark.select("item_id", "text").where("text is not null")

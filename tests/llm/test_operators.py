@@ -140,7 +140,7 @@ def test_leaks_find_whole_and_changed_items(spark):
     changed = items[1][1].split()
     changed[10:13] = ["other", "words"]
     rows = [(k, made_up_text(rng, 100)) for k in range(30)] + [
-        (50, made_up_text(rng, 40) + " " + items[0][1].upper()), (51, " ".join(changed)), (52, None), (53, "")]
+        (50, made_up_text(rng, 40) + " " + items[0][1].replace("a", "A")), (51, " ".join(changed)), (52, None), (53, "")]
     benchmark = spark.createDataFrame([*items, (9, None)], "item_id bigint, text string")
     found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(50, 0), (51, 1)}
