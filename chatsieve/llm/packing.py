@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from chatsieve.llm.arrays import texts_of
-from chatsieve.llm.tokens import encoder, with_end
+from chatsieve.llm.tokens import SLICE, encoder, with_end
 
 #: Rows of pieces that a task gathers before it hands them on.
 ROWS = 4000
@@ -92,7 +92,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: in
             kinds = [pa.binary() if f.dataType == T.BinaryType() else pa.int64() for f in schema]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], schema.names)
 
-        for texts in texts_of(batches):
+        for texts in texts_of(batches, size=SLICE):
             ids, bounds = with_end(*encode(texts), end_id)
             for key, a, b in zip(texts.rows.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 whole = (b - a) // size * size

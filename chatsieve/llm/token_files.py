@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatsieve.llm.arrays import binary_column, texts_of
-from chatsieve.llm.tokens import encoder, with_end
+from chatsieve.llm.tokens import SLICE, encoder, with_end
 
 #: Ids in a block; the model starts anew in each. Ids that a section gathers
 #: before it is written (a longer document makes a larger section).
@@ -194,7 +194,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 "part": pa.array([part], pa.int32()), "section": pa.array([section], pa.int32()),
                 "n_ids": pa.array([len(every)], pa.int64()), "data": pa.array([data], pa.binary())})
 
-        for texts in texts_of(batches):
+        for texts in texts_of(batches, size=SLICE):
             found, bounds = with_end(*encode(texts), end_id)
             keys.append(texts.rows.column("doc_id").to_numpy(zero_copy_only=False))
             sizes.append(np.diff(bounds))

@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 from chatsieve.llm.arrays import Texts, spread
 
 #: Distinct words whose ids a worker keeps between batches.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 2_000_000
+#: Bytes of text encoded at once: the more, the fewer distinct words per byte.
+SLICE = 6 << 20
 
 
 class WordEncoder:
@@ -28,7 +30,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
-        self.ids, self.starts = array("I"), array("q", [0])
+        self.ids, self.starts = array("I"), array("q", [0])  # no view of them outlives a call
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the number of ids before each text."""
@@ -50,7 +52,7 @@ class WordEncoder:
                 self.ids.extend(found.ids)
                 self.starts.append(len(self.ids))
         slot = slot[which]
-        begins, ids = np.array(self.starts), np.array(self.ids, np.uint32)
+        begins, ids = np.frombuffer(self.starts, np.int64), np.frombuffer(self.ids, np.uint32)
         lengths = begins[slot + 1] - begins[slot]
         before = np.concatenate(([0], np.cumsum(lengths)))
         return ids[spread(begins[slot], lengths)], before[first]
