@@ -64,7 +64,8 @@ def wrap_text(body: Column | str, width: int = WRAP_WIDTH, separator: str = "\n"
     pieces = F.regexp_extract_all(
         marked, F.lit(f"(?s) *+([^ ].{{0,{width - 1}}}|[^ ]+) "), 1
     )
-    return F.regexp_replace(F.array_join(pieces, separator), _WIDE_MARK, "")
+    # Only the added marks go: the text may hold that character itself.
+    return F.regexp_replace(F.array_join(pieces, separator), "([\\x{10000}-\\x{10FFFF}])" + _WIDE_MARK, "$1")
 
 
 _ADDRESS_SPECIALS = '()<>\\[\\]:;,\\\\"'

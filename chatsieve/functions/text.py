@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from chatsieve.config import DEFAULT_STOP_WORDS, TOKEN_PATTERN
 
 
+def lowercase(text: Column | str) -> Column:
+    """Lower case character by character: a capital sigma at the end of a word
+    becomes the same letter as elsewhere."""
+    return F.lower(F.translate(F.col(text) if isinstance(text, str) else text, "Σ", "σ"))
+
+
 def string_array(values: Iterable[str]) -> Column:
     """A literal array<string>; an empty input gives a typed empty array."""
     values = list(values)

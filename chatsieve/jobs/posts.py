@@ -10,7 +10,7 @@ from chatsieve.functions.mail import mail_date as mail_date_col
 from chatsieve.functions.mail import message_id as message_id_col
 from chatsieve.functions.mail import sender_address as sender_col
 from chatsieve.functions.mail import wrap_text
-from chatsieve.functions.text import matched_keywords
+from chatsieve.functions.text import lowercase, matched_keywords
 from chatsieve.functions.text import remove_stop_words as without_stop_words
 from chatsieve.functions.text import tokenize as tokenize_col
 from chatsieve.functions.text import word_count as word_count_col
@@ -61,12 +61,12 @@ def quarantine_invalid_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts after each screening stage, to audit what every filter removes."""
-    return screening.funnel_counts(posts(spark, tables_dir, spread=True), DEFAULT)
+    return screening.funnel_counts(posts(spark, tables_dir), DEFAULT)
 
 
 def lowercase_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with their text lower-cased; author and title keep their case."""
-    return posts(spark, tables_dir).select("post_id", "author", "title", F.lower("selftext").alias("selftext"))
+    return posts(spark, tables_dir).select("post_id", "author", "title", lowercase("selftext").alias("selftext"))
 
 
 def email_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def email_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     body."""
     return loaded(spark, tables_dir, keep=()).select(
         message_id_col().alias("message_id"), sender_col().alias("sender"),
-        F.col("title").alias("subject"), "created_utc", F.lower("selftext").alias("body"),
+        F.col("title").alias("subject"), "created_utc", lowercase("selftext").alias("body"),
     )
 
 
 def screen_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship screening of the posts table."""
-    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT)
+    return screening.screen(posts(spark, tables_dir), DEFAULT)
 
 
 def email_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,17 +91,17 @@ def email_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_chats_shortest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screening that keeps each sender's shortest qualifying post, then the 1,000 longest of
     those."""
-    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(pick="shortest"))
+    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(pick="shortest"))
 
 
 def screen_chats_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screening without the 1,000-row cap: every sender's longest qualifying posts."""
-    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(k=None))
+    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(k=None))
 
 
 def screen_chats_one_per_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screening with exactly one post per sender, ties broken by time, subject and body."""
-    return screening.screen(posts(spark, tables_dir, spread=True), DEFAULT.with_(ties="first"))
+    return screening.screen(posts(spark, tables_dir), DEFAULT.with_(ties="first"))
 
 
 def chat_messages_as_chats(chat_messages: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def screen_reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def screen_by_keyword_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship screening once per named keyword list of the keyword table, in one pass."""
     return screening.screen_by_keyword_lists(
-        posts(spark, tables_dir, spread=True), read_table(spark, tables_dir, "keyword_lists"), DEFAULT
+        posts(spark, tables_dir), read_table(spark, tables_dir, "keyword_lists"), DEFAULT
     )
 
 
@@ -153,7 +153,7 @@ def mail_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wrap_body(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loaded chat's lower-cased body wrapped at spaces to 100 UTF-16 units."""
-    return loaded(spark, tables_dir).select("post_id", wrap_text(F.lower("selftext")).alias("wrapped"))
+    return loaded(spark, tables_dir).select("post_id", wrap_text(lowercase("selftext")).alias("wrapped"))
 
 
 def message_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screening.candidates(posts(spark, tables_dir, spread=True), DEFAULT, keep=["post_id"])
+    return screening.candidates(posts(spark, tables_dir), DEFAULT, keep=["post_id"])
 
 
 def rank_by_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def best_per_sender_shortest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _post_order_keys(df: DataFrame) -> DataFrame:
-    return df.withColumn("body", F.lower("selftext"))
+    return df.withColumn("body", lowercase("selftext"))
 
 
 def best_per_sender_first(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,10 +92,7 @@ def fit_topics(
 
     Document and topic concentration are both 1/k and are not optimized
     during the fit. The vocabulary is collected once (it is bounded by its
-    size cap) to build the vectorizer and to label the topics. The features
-    are spread over at least as many partitions as the cluster has cores:
-    the per-document inference is CPU-bound, and a small input read as a
-    few large splits would otherwise leave most cores idle.
+    size cap) to build the vectorizer and to label the topics.
     """
     spark = docs.sparkSession
     vocab_rows = vocab.orderBy("term_index").select("term_index", "term").collect()
@@ -108,9 +105,6 @@ def fit_topics(
         return TopicModel(None, labels, features, 0, k, tuple(keep))
     vectorizer = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="features")
     features = vectorizer.transform(docs.select(*keep, terms)).select(*keep, "features")
-    cores = spark.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < cores:
-        features = features.repartition(cores)
     features = features.persist()
     lda = LDA(
         k=k, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatsieve.config import CHAT_COLUMNS, DELETED_AUTHOR, ScreenParams
 from chatsieve.functions.mail import message_id, sender_address
-from chatsieve.functions.text import keyword_hit, matchable_keywords, word_count
+from chatsieve.functions.text import lowercase, keyword_hit, matchable_keywords, word_count
 from chatsieve.operators.rank import best_per_sender, number_rows, top_k
 from chatsieve.operators.tokens import with_tokens
 from chatsieve.operators.validate import is_valid_chat
@@ -61,7 +61,7 @@ def as_mail(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         sender_address().alias("sender"),
         F.col("title").alias("subject"),
         "created_utc",
-        F.lower("selftext").alias("body"),
+        lowercase("selftext").alias("body"),
         "word_count",
     )
 

@@ -22,6 +22,7 @@ counters of each batch go to the same kind of log, compacted the same way.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,12 +98,14 @@ def track_best_per_sender(posts: DataFrame, state_root: str, checkpoint: str,
 
 
 def latest_batch(spark: SparkSession, state_root: str) -> int | None:
-    """The newest batch that wrote a delta under ``state_root`` (None if
-    none)."""
+    """The newest batch that wrote a delta under ``state_root`` (None if none
+    did yet; state that cannot be read is an error)."""
     try:
         batches = spark.read.parquet(f"{state_root.rstrip('/')}/delta").select("batch")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     top = batches.agg(F.max("batch")).first()[0]
     return None if top is None else int(top)
 
