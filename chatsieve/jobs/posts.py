@@ -252,7 +252,7 @@ def _length_order():
 def order_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sender's best candidates numbered by length, longest first, in a total order."""
     best = _post_order_keys(pick_per_sender(_candidates(spark, tables_dir)))
-    return number_rows(best, _length_order()).select("position", "post_id", "sender", "word_count")
+    return number_rows(best, _length_order(), keep=["post_id", "sender", "word_count"])
 
 
 def top_posts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:

@@ -82,9 +82,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     return limited.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                keep: Sequence[str] | None = None) -> DataFrame:
     """A 1-based position over the whole DataFrame in ``order``, without
-    moving all rows into one partition.
+    moving all rows into one partition. ``keep`` names the columns to return
+    (default: all), so that long texts can order the rows without being stored.
 
     The rows are range-partitioned and sorted; each partition is counted, the
     counts (one row per partition) become offsets, and a row's position is its
@@ -96,8 +98,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     checkpoint_dir(df.sparkSession)
     # Materialized once, so the counts and the rows see the same partitions
     # even if adaptive execution would coalesce two reads differently.
+    keep = df.columns if keep is None else list(keep)
     tagged = df.orderBy(*order).select(
-        "*",
+        *keep,
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
@@ -109,5 +112,5 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return numbered.select(
         (F.col("_off") + local + 1).cast("int").alias(name),
-        *[c for c in df.columns],
+        *keep,
     )

@@ -1,10 +1,9 @@
 """Corpus term statistics: term and document frequency, vocabulary, bags of
 words and per-group top terms.
 
-Each document's terms are first counted inside the row (sort the terms,
-find where runs of equal terms end, take run lengths), so a corpus statistic
-is one aggregation on the term, combined map-side before its shuffle, instead
-of a shuffle on (document, term) followed by one on term.
+A corpus statistic is one aggregation on the term, combined map-side before
+its shuffle. Bags of words are counted inside the row (sort the terms, find
+where runs of equal terms end, take run lengths) and need no shuffle.
 """
 
 from __future__ import annotations
@@ -36,9 +35,12 @@ def exploded_term_counts(docs: DataFrame, keep: Sequence[str] = (), terms: str =
 
 def term_stats(docs: DataFrame, terms: str = "terms") -> DataFrame:
     """term, term_freq (occurrences) and doc_freq (documents containing it)."""
-    return exploded_term_counts(docs, terms=terms).groupBy("term").agg(
-        F.sum("count").cast("long").alias("term_freq"),
-        F.count(F.lit(1)).alias("doc_freq"),
+    twice = docs.select(F.inline(F.array(
+        F.struct(F.lit(True).alias("_every"), F.col(terms).alias("_terms")),
+        F.struct(F.lit(False).alias("_every"), F.array_distinct(terms).alias("_terms")),
+    )))
+    return twice.select("_every", F.explode("_terms").alias("term")).groupBy("term").agg(
+        F.count_if("_every").alias("term_freq"), F.count_if(~F.col("_every")).alias("doc_freq")
     )
 
 
@@ -80,10 +82,8 @@ def top_terms_per_group(docs: DataFrame, group: str, n: int = 20, terms: str = "
     The ``row_number() <= n`` filter runs as a partial group limit before the
     shuffle, so a busy group never sends more than n rows per task.
     """
-    freq = (
-        exploded_term_counts(docs, [group], terms)
-        .groupBy(group, "term")
-        .agg(F.sum("count").cast("long").alias("term_freq"))
+    freq = docs.select(group, F.explode(terms).alias("term")).groupBy(group, "term").agg(
+        F.count(F.lit(1)).alias("term_freq")
     )
     w = Window.partitionBy(group).orderBy(F.col("term_freq").desc(), F.col("term").asc())
     return (
@@ -100,8 +100,6 @@ def top_terms(docs: DataFrame, n: int = 100, terms: str = "terms") -> DataFrame:
     any approximation bound; the top-n is a distributed top-k.
     """
     order = [F.col("est_freq").desc(), F.col("term").asc()]
-    freq = exploded_term_counts(docs, terms=terms).groupBy("term").agg(
-        F.sum("count").cast("long").alias("est_freq")
-    )
+    freq = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("est_freq"))
     top = freq.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "est_freq")

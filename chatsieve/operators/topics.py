@@ -3,7 +3,7 @@ Bach, 2010) on bags of vocabulary terms.
 
 Only the vocabulary (at most its size cap) and the topic-term matrix
 (topics x vocabulary) live on the driver; documents stay distributed and are
-persisted for the fit's repeated passes.
+persisted for the fit's repeated passes, no longer.
 """
 
 from __future__ import annotations
@@ -67,9 +67,6 @@ class TopicModel:
             *self.keep, F.posexplode(shares).alias("topic", "weight")
         ).select(*self.keep, F.col("topic").cast("int"), "weight")
 
-    def release(self) -> None:
-        self.features.unpersist()
-
 
 def _empty_mix(spark: SparkSession, features: DataFrame, keep: Sequence[str], k: int) -> DataFrame:
     even = F.array_repeat(F.lit(1.0 / k), k)
@@ -101,8 +98,7 @@ def fit_topics(
         [(int(r["term_index"]), r["term"]) for r in vocab_rows], "term_index int, term string"
     )
     if not vocab_terms:
-        features = docs.select(*keep).persist()
-        return TopicModel(None, labels, features, 0, k, tuple(keep))
+        return TopicModel(None, labels, docs.select(*keep), 0, k, tuple(keep))
     vectorizer = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="features")
     features = vectorizer.transform(docs.select(*keep, terms)).select(*keep, "features")
     features = features.persist()
@@ -111,7 +107,10 @@ def fit_topics(
         optimizeDocConcentration=False, docConcentration=[1.0 / k] * k,
         topicConcentration=1.0 / k, seed=seed, featuresCol="features",
     )
-    model = lda.fit(features)
+    try:
+        model = lda.fit(features)
+    finally:
+        features.unpersist()
     return TopicModel(model, labels, features, len(vocab_terms), k, tuple(keep))
 
 

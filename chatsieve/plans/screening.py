@@ -24,10 +24,6 @@ from chatsieve.operators.rank import best_per_sender, number_rows, top_k
 from chatsieve.operators.tokens import with_tokens
 from chatsieve.operators.validate import is_valid_chat
 
-# Upper bound on (list, keyword) pairs that are turned into literal match
-# expressions; larger keyword tables are matched with a join.
-LITERAL_KEYWORD_PAIRS_LIMIT = 5_000
-
 
 def long_chats(chats: DataFrame, params: ScreenParams, keep: Sequence[str] = ()) -> DataFrame:
     """Valid chats with more than ``min_words`` tokens, with ``tokens``,
@@ -108,7 +104,8 @@ def screen_numbered(chats: DataFrame, params: ScreenParams, keep: Sequence[str]
 
 
 def funnel_counts(chats: DataFrame, params: ScreenParams = ScreenParams()) -> DataFrame:
-    """Row counts after each screening stage, in one scan for stages 1 to 6.
+    """Row counts after each screening stage, in one scan: counts per sender and
+    length give the number of posts that are their sender's pick.
 
     Columns: stage_order, stage, row_count.
     """
@@ -126,33 +123,26 @@ def funnel_counts(chats: DataFrame, params: ScreenParams = ScreenParams()) -> Da
     def n(cond: Column) -> Column:
         return F.count(F.when(cond, F.lit(1)))
 
-    early = tokenized.agg(
-        F.count(F.lit(1)).alias("s1"), n(complete).alias("s2"), n(not_deleted).alias("s3"),
-        n(not_empty).alias("s4"), n(over_min).alias("s5"), n(hit).alias("s6"),
-    )
-    names = ["input", "complete", "not_deleted", "not_empty", "over_min_words", "keyword_hit"]
-    first = early.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(i + 1).alias("stage_order"), F.lit(name).alias("stage"),
-                     F.col(f"s{i + 1}").alias("row_count"))
-            for i, name in enumerate(names)
-        ]))
-    )
-    best = best_per_sender(
-        candidates(chats, params).select("sender", "word_count"), params.pick, "all"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    cap = F.lit(params.k) if params.k is not None else F.col("n")
-    last = best.select(
-        F.inline(F.array(
-            F.struct(F.lit(7).alias("stage_order"), F.lit("best_per_sender").alias("stage"),
-                     F.col("n").alias("row_count")),
-            F.struct(F.lit(8).alias("stage_order"), F.lit("result").alias("stage"),
-                     F.least(F.col("n"), cap).alias("row_count")),
-        ))
-    )
-    return first.unionByName(last).select(
-        F.col("stage_order").cast("int"), "stage", F.col("row_count").cast("long")
+    stages = {
+        "input": F.count(F.lit(1)), "complete": n(complete), "not_deleted": n(not_deleted),
+        "not_empty": n(not_empty), "over_min_words": n(over_min), "keyword_hit": n(hit),
+    }
+    # Rows that drop out before the last filter share one group without a sender.
+    by_length = tokenized.groupBy(
+        F.when(hit, sender_address()).alias("sender"), F.when(hit, wc).alias("word_count")
+    ).agg(*[count.alias(name) for name, count in stages.items()])
+    picked = F.max_by if params.pick == "longest" else F.min_by
+    by_sender = by_length.groupBy("sender").agg(
+        *[F.sum(name).alias(name) for name in stages], picked("keyword_hit", "word_count").alias("best_per_sender")
     )
+    names = [*stages, "best_per_sender"]
+    total = by_sender.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+    result = F.col("best_per_sender") if params.k is None else F.least("best_per_sender", F.lit(params.k))
+    rows = [(name, F.col(name)) for name in names] + [("result", result)]
+    return total.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("stage_order"), F.lit(name).alias("stage"), count.cast("long").alias("row_count"))
+        for i, (name, count) in enumerate(rows, 1)
+    ])))
 
 
 def normalized_keyword_table(keyword_lists: DataFrame, list_col: str = "list_name",
@@ -173,49 +163,25 @@ def screen_by_keyword_lists(
 
     The text is tokenized once; each row is tagged with every list it
     matches, and ranking and the cap run per (list, sender) and per list.
-    A small keyword table becomes literal match expressions (its size is
-    checked); a large one is matched by joining distinct tokens to keywords.
+    The keyword table is configuration, written by people and as small as that,
+    and becomes literal match expressions.
     Columns: list_name, position, message_id, sender, subject, created_utc,
     word_count.
     """
-    table = normalized_keyword_table(keyword_lists)
     long_ = long_chats(chats, params)
-    pairs = table.limit(LITERAL_KEYWORD_PAIRS_LIMIT + 1).collect()
-    few_lists = len(pairs) <= LITERAL_KEYWORD_PAIRS_LIMIT
-    if few_lists:
-        by_list: dict[str, list[str]] = {}
-        for row in pairs:
-            by_list.setdefault(row["list_name"], []).append(row["keyword"])
-        tags = []
-        for name in sorted(by_list):
-            kws = matchable_keywords(by_list[name], params.stop_words, params.token_pattern)
-            if kws:
-                tags.append(F.when(keyword_hit("tokens", kws), F.lit(name)))
-        if not tags:
-            tagged = long_.where(F.lit(False)).withColumn("list_name", F.lit(None).cast("string"))
-        else:
-            hits = F.filter(F.array(*tags), lambda x: x.isNotNull())
-            tagged = long_.select("*", F.explode(hits).alias("list_name"))
+    by_list: dict[str, list[str]] = {}
+    for row in normalized_keyword_table(keyword_lists).collect():
+        by_list.setdefault(row["list_name"], []).append(row["keyword"])
+    tags = []
+    for name in sorted(by_list):
+        kws = matchable_keywords(by_list[name], params.stop_words, params.token_pattern)
+        if kws:
+            tags.append(F.when(keyword_hit("tokens", kws), F.lit(name)))
+    if not tags:
+        tagged = long_.where(F.lit(False)).withColumn("list_name", F.lit(None).cast("string"))
     else:
-        stop = sorted(set(params.stop_words))
-        usable = table.where(
-            F.col("keyword").rlike(f"^(?:{params.token_pattern})$") & ~F.col("keyword").isin(stop)
-        )
-        # Rows are keyed by their content, which every evaluation of the plan
-        # computes alike (a generated id could differ between the two uses of
-        # the rows). Copies share a key and, having the same tokens, the same
-        # lists; two 64-bit hashes make a clash of different rows negligible.
-        fields = [F.col(c) for c in CHAT_COLUMNS]
-        keyed = long_.withColumns({
-            "_k1": F.xxhash64(*fields), "_k2": F.xxhash64(F.lit("second hash"), *fields),
-        })
-        found = (
-            keyed.select("_k1", "_k2", F.explode(F.array_distinct("tokens")).alias("keyword"))
-            .join(usable, "keyword")
-            .select("_k1", "_k2", "list_name")
-            .distinct()
-        )
-        tagged = keyed.join(found, ["_k1", "_k2"]).drop("_k1", "_k2")
+        hits = F.filter(F.array(*tags), lambda x: x.isNotNull())
+        tagged = long_.select("*", F.explode(hits).alias("list_name"))
     mails = as_mail(tagged.drop("tokens"), ["list_name"])
     tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", "message_id")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order, keys=("list_name", "sender"))
@@ -225,11 +191,10 @@ def screen_by_keyword_lists(
         ranked = best.withColumn("position", F.row_number().over(w)).where(F.col("position") <= params.k)
     else:
         # Uncapped: number all rows globally in (list, result) order, then
-        # restart the count at each list's first row (one row per list). The
-        # first rows are broadcast when the lists are known to be few.
+        # restart the count at each list's first row (one row per list).
         numbered = number_rows(best, [F.col("list_name").asc(), *screen_order()], "_global")
         firsts = numbered.groupBy("list_name").agg(F.min("_global").alias("_first"))
-        ranked = numbered.join(F.broadcast(firsts) if few_lists else firsts, "list_name").withColumn(
+        ranked = numbered.join(F.broadcast(firsts), "list_name").withColumn(
             "position", F.col("_global") - F.col("_first") + 1
         )
     return ranked.select(

@@ -129,24 +129,20 @@ def test_keyword_lists_uncapped_extends_capped(spark, sf001):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_list.values())
 
 
-def test_keyword_lists_matched_by_join_equal_the_literal_match(spark, sf001, data_root, monkeypatch):
-    from chatsieve.jobs import posts as jobs
-    from chatsieve.jobs.reference_sql import SCREEN_BY_KEYWORD_LISTS
-    from chatsieve.plans import screening
+def test_many_keywords_give_the_same_posts(spark, sf001):
+    from chatsieve.plans.screening import screen_by_keyword_lists
     from chatsieve.sources.tables import read_table
-    from tests.conftest import duck, rows_of_duck, rows_of_spark
-
-    for tables in (sf001, f"{data_root}/odd"):
-        literal = rows_of_spark(jobs.screen_by_keyword_lists(spark, tables))
-        chats_ = read_table(spark, tables, "posts")
-        lists = read_table(spark, tables, "keyword_lists")
-        uncapped = ScreenParams(k=None)
-        literal_all = rows_of_spark(screening.screen_by_keyword_lists(chats_, lists, uncapped))
-        # Every keyword table now counts as large, so keywords are matched by a join.
-        monkeypatch.setattr(screening, "LITERAL_KEYWORD_PAIRS_LIMIT", 0)
-        joined = rows_of_spark(jobs.screen_by_keyword_lists(spark, tables))
-        joined_all = rows_of_spark(screening.screen_by_keyword_lists(chats_, lists, uncapped))
-        monkeypatch.undo()
-        assert joined == literal == rows_of_duck(duck(tables), SCREEN_BY_KEYWORD_LISTS)
-        assert joined_all == literal_all
-        assert sum(joined_all.values()) >= sum(joined.values()) > 0
+
+    chats_, lists = read_table(spark, sf001, "posts"), read_table(spark, sf001, "keyword_lists")
+    # 6,000 made-up keywords that no post has.
+    unused = spark.range(6000).select(F.lit("unused").alias("list_name"), F.concat(F.lit("zzqx"), "id").alias("keyword"))
+    both = lists.select("list_name", "keyword").unionByName(unused)
+    want = sorted(map(tuple, screen_by_keyword_lists(chats_, lists).collect()))
+    assert want and sorted(map(tuple, screen_by_keyword_lists(chats_, both).collect())) == want
+
+
+def test_funnel_reads_the_posts_once(spark, sf0001):
+    from chatsieve.jobs.posts import screen_funnel_counts
+
+    plan = screen_funnel_counts(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation ", plan)) == 1

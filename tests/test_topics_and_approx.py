@@ -36,7 +36,7 @@ def test_planted_topics_fall_apart(spark):
     assert sorted(tuple(sorted(v)) for v in by_topic.values()) == [("alph",), ("beta",)]
     mix = model.document_topics().groupBy("post_id").agg(F.sum("weight").alias("s"), F.count("*").alias("n"))
     assert mix.where((F.abs(F.col("s") - 1) > 1e-6) | (F.col("n") != 2)).count() == 0
-    model.release()
+    assert not model.features.storageLevel.useMemory and not model.features.storageLevel.useDisk
 
 
 def test_lda_laws(spark, sf0001):
@@ -107,4 +107,16 @@ def test_identical_documents_get_identical_mixtures(spark):
     for p in copies:
         for t in range(3):
             assert abs(mix[(p, t)] - mix[(p + "-copy", t)]) < 1e-12
-    model.release()
+
+
+def test_screened_topics_list_frequent_terms_once(spark, sf001):
+    from chatsieve.jobs.common import DEFAULT, posts
+    from chatsieve.operators.tokens import with_terms
+    from chatsieve.plans.screening import candidates
+
+    got = topics.screened_topics(spark, sf001).orderBy("seq").collect()
+    docs = with_terms(candidates(posts(spark, sf001), DEFAULT, keep_tokens=True), "tokens", "terms", DEFAULT.stop_words)
+    frequent = {r.term for r in term_ops.term_stats(docs).where("doc_freq >= 5").collect()}
+    assert 0 < len(got) <= 800 and [r.seq for r in got] == list(range(1, len(got) + 1))
+    assert len({r.term for r in got}) == len(got) and {r.term for r in got} <= frequent
+    assert topics.screened_topics(spark, sf001).orderBy("seq").collect() == got
