@@ -130,6 +130,24 @@ def test_lines_keep_the_first_of_a_group(spark):
     assert got == {1: (line + "\nshort", 0), 2: ("short", 1), 3: ("", 0), 4: ("own line of at least five words", 0)}
 
 
+def removed_lines(spark, texts: list[str]) -> dict[int, int]:
+    left = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return {r.doc_id: r.n_removed for r in left.collect()}
+
+
+def test_changed_lines_are_found(spark):
+    rng = random.Random(4)
+    own = [made_up_text(rng, 12) for _ in range(200)]
+    changed = []
+    for line in own:
+        words = line.split()
+        words[rng.randrange(12)] = "new"
+        changed.append(" ".join(words))
+    near = [k for k, (a, b) in enumerate(zip(own, changed)) if lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b))]
+    got = removed_lines(spark, own + changed)
+    assert len(near) > 150 and sum(got[200 + k] for k in near) >= 0.97 * len(near)
+
+
 def test_edit_distance():
     assert [lines.edit_distance(*x) for x in (("", "ab"), ("kitten", "sitting"), ("abc", "abc"), ("ab", "ba"))] == [2, 3, 0, 2]
 
