@@ -138,7 +138,7 @@ def similar_lines(docs: DataFrame, rules: LineRules = LineRules()) -> tuple[Data
             yield pa.RecordBatch.from_pydict(_cut_lines(texts))
 
     found = docs.mapInArrow(find, "line bigint, doc_id bigint, number int, words int, text string")
-    distinct = stored(found.where("words >= 5").groupBy("line").agg(
+    distinct = stored(found.groupBy("line").agg(
         F.min(F.struct("doc_id", "number", "words", "text")).alias("first"), F.count("*").alias("copies")).select(
         "line", F.struct("first.doc_id", "first.number").alias("first"), "copies", "first.words", "first.text"), "distinct-lines")
 

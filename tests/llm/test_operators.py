@@ -127,7 +127,7 @@ def test_lines_keep_the_first_of_a_group(spark):
     rows = [(1, line + "\nshort"), (2, "short\n" + line.upper() + "!"), (3, None), (4, "own line of at least five words")]
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(
         spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert got == {1: (line + "\nshort", 0), 2: ("short", 1), 3: ("", 0), 4: ("own line of at least five words", 0)}
+    assert got == {1: (line + "\nshort", 0), 2: ("", 2), 3: ("", 0), 4: ("own line of at least five words", 0)}
 
 
 def removed_lines(spark, texts: list[str]) -> dict[int, int]:
@@ -148,6 +148,11 @@ def test_changed_lines_are_found(spark):
     assert len(near) > 150 and sum(got[200 + k] for k in near) >= 0.97 * len(near)
 
 
+def test_copies_of_short_lines_go(spark):
+    assert removed_lines(spark, ["And so.\n\n12", "and  so.\n\n12", "And no.\n13", "\u4f60\u597d", "\u4f60\u597d"]) == {
+        0: 0, 1: 2, 2: 0, 3: 0, 4: 1}
+
+
 def test_edit_distance():
     assert [lines.edit_distance(*x) for x in (("", "ab"), ("kitten", "sitting"), ("abc", "abc"), ("ab", "ba"))] == [2, 3, 0, 2]
 
