@@ -153,6 +153,14 @@ def test_copies_of_short_lines_go(spark):
         0: 0, 1: 2, 2: 0, 3: 0, 4: 1}
 
 
+def test_every_partner_of_a_line_is_checked(spark):
+    line = "plain words of one line that another page has in quite a different order"
+    turned = " ".join(reversed(line.split()))
+    assert removed_lines(spark, [line + " today", turned, line]) == {0: 0, 1: 0, 2: 1}
+    # Numbers tell lines apart.
+    assert removed_lines(spark, ["a b c d e 1234567890 1234567890", "a b c d e 9876501234 5550001112"]) == {0: 0, 1: 0}
+
+
 def test_edit_distance():
     assert [lines.edit_distance(*x) for x in (("", "ab"), ("kitten", "sitting"), ("abc", "abc"), ("ab", "ba"))] == [2, 3, 0, 2]
 
