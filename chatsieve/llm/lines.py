@@ -145,14 +145,27 @@ def similar_lines(docs: DataFrame, rules: LineRules = LineRules()) -> tuple[Data
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batches):
             yield pa.RecordBatch.from_pydict({
-                "line": pa.array(np.repeat(texts.rows.column("line").to_numpy(), rules.keys)),
+                **{c: pa.array(np.repeat(texts.rows.column(c).to_numpy(), rules.keys)) for c in ("line", "size")},
                 "part": pa.array(line_keys(texts, rules).reshape(-1).view(np.int64))})
 
-    long = distinct.where((F.col("words") >= rules.min_words) | (F.length("text") >= rules.min_chars)).select("line", "text")
-    keyed = long.mapInArrow(sketch, "line bigint, part bigint")
+    long = distinct.where((F.col("words") >= rules.min_words) | (F.length("text") >= rules.min_chars)).select(
+        "line", "text", F.length("text").alias("size"))
+    keyed = long.mapInArrow(sketch, "line bigint, size int, part bigint")
     shared = stored(keyed.withColumn("n", F.count("*").over(Window.partitionBy("part"))).where("n > 1").drop("n"), "shared-keys")
-    texts = long.join(shared.groupBy("line").agg(F.collect_list("part").alias("parts")), "line")
-    met = in_blocks(shared, "part", "line", rules.block).join(texts, "line").repartition("meeting").sortWithinPartitions("meeting")
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in meetings(batches):
+            size, fits = table.column("size").to_numpy(), np.zeros(len(table), bool)
+            for left, right in pairs(table):
+                near = np.abs(size[left] - size[right]) <= (1 - rules.similarity) * np.maximum(size[left], size[right]) + 1e-9
+                fits[left[near]] = fits[right[near]] = True
+            yield from table.select(["meeting", "side", "line", "part"]).filter(pa.array(fits)).to_batches()
+
+    # Texts travel only to meetings where some other line is of a like length.
+    met = stored(in_blocks(shared, "part", "line", rules.block).select("meeting", "side", "line", "part", "size").mapInArrow(
+        fitting, "meeting bigint, side int, line bigint, part bigint"), "line-meetings")
+    parts = met.groupBy("line").agg(F.collect_set("part").alias("parts"))
+    met = met.join(long.join(parts, "line"), "line").repartition("meeting").sortWithinPartitions("meeting")
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in meetings(batches):
