@@ -22,7 +22,9 @@ class LineRules:
     """``max_marks``: largest share of a line's characters that may be
     punctuation, once it has ``few_marks`` of them; ``separators``: a line
     with that many menu separators, one per ``words_per_separator`` words or
-    more, is navigation; ``max_loss``: largest share of a document's words
+    more, is navigation; ``boilerplate``: phrases that fail a line of up to
+    ``short_line`` words, and a longer one if they make up ``boilerplate_share``
+    of its characters or more; ``max_loss``: largest share of a document's words
     that failing lines may hold; ``min_words`` and ``max_repeat_pct`` are
     floor rules for the whole text."""
 
@@ -31,6 +33,8 @@ class LineRules:
     separators: int = 2
     words_per_separator: int = 4
     boilerplate: str = BOILERPLATE
+    short_line: int = 20
+    boilerplate_share: float = 0.2
     max_loss: float = 0.3
     min_words: int = 50
     max_repeat_pct: int = 50
@@ -51,7 +55,10 @@ def _fails(line: Column, n_words: Column, rules: LineRules) -> Column:
     bars = F.length(F.regexp_replace(line, r"[^|»•·>]+", ""))
     punctuation = (marks >= rules.few_marks) & (marks > rules.max_marks * F.length(line))
     navigation = (bars >= rules.separators) & (bars * (rules.words_per_separator + 1) >= n_words)
-    return punctuation | navigation | line.rlike(rules.boilerplate)
+    phrases = F.length(line) - F.length(F.regexp_replace(line, rules.boilerplate, ""))
+    boilerplate = line.rlike(rules.boilerplate) & (
+        (n_words <= rules.short_line) | (phrases >= rules.boilerplate_share * F.length(line)))
+    return punctuation | navigation | boilerplate
 
 
 def with_line_quality(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text",

@@ -122,6 +122,15 @@ def test_quality_rules(spark):
     assert got[5].clean_text == good and got[4].n_repeat_words == 120 and got[2].n_dup_lines == 29
 
 
+def test_long_lines_may_name_boilerplate(spark):
+    rng = random.Random(8)
+    clean = made_up_text(rng, 60) + " the copyright of the book " + made_up_text(rng, 60)
+    rows = [(1, clean), (2, clean + "\nAll rights reserved"), (3, "log in sign up read more " * 8)]
+    got = {r.doc_id: r.quality for r in quality.with_line_quality(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(got[k].kept, got[k].clean_text) for k in (1, 2)] == [(True, clean)] * 2
+    assert got[3].n_lost_words == 48
+
+
 def test_lines_keep_the_first_of_a_group(spark):
     line = "a fairly long line of many plain words that two pages share with each other almost exactly today"
     rows = [(1, line + "\nshort"), (2, "short\n" + line.upper() + "!"), (3, None), (4, "own line of at least five words")]
