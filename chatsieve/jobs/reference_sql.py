@@ -403,6 +403,112 @@ SELECT list_name, position, message_id, sender, subject, created_utc, word_count
   FROM best
 ) WHERE position <= 1000"""
 
+# Messages whose edits took a keyword out: first text against current text.
+SCREEN_EDITED_MESSAGES = f"""
+WITH firsts AS (
+  SELECT DISTINCT e.message_id, e.body_before AS original_body FROM message_edits e
+  JOIN (SELECT message_id, min(edited_at) AS edited_at FROM message_edits GROUP BY 1) f USING (message_id, edited_at)
+),
+texts AS (
+  SELECT m.message_id, room, sender, sent_at, original_body, body,
+         list_sort(list_filter({KEYWORDS}, lambda k: list_contains({tokens_of('original_body')}, k)
+                   AND NOT coalesce(list_contains({tokens_of('body')}, k), false))) AS removed
+  FROM chat_messages m JOIN firsts USING (message_id) WHERE sender <> '{DELETED_AUTHOR}'
+)
+SELECT * FROM texts WHERE len(removed) > 0"""
+
+# Every distinct capture of a post, with whether it would pass the screening.
+CAPTURES = f"""
+captures AS (
+  SELECT DISTINCT post_id, retrieved_on, domain, author, title, selftext, created_utc,
+         coalesce({VALID_CHAT} AND len({tokens_of('selftext')}) > 50
+                  AND list_has_any({tokens_of('selftext')}, {KEYWORDS}), false) AS on_topic
+  FROM posts
+)"""
+
+RECOVER_WITHDRAWN_POSTS = f"""
+WITH {CAPTURES},
+seen AS (
+  SELECT *, lead(retrieved_on) OVER (PARTITION BY post_id ORDER BY retrieved_on) AS gone_by,
+         max(CASE WHEN on_topic THEN retrieved_on END) OVER (PARTITION BY post_id) AS last_seen
+  FROM captures
+)
+SELECT post_id, created_utc || '@' || domain AS message_id, author || '@' || domain AS sender, title AS subject,
+       created_utc, lower(selftext) AS body, last_seen, gone_by
+FROM seen WHERE retrieved_on = last_seen AND gone_by IS NOT NULL"""
+
+BUILD_POST_HISTORY = f"""
+WITH {CAPTURES},
+states AS (SELECT *, row(domain, author, title, selftext, created_utc)::VARCHAR AS state FROM captures),
+changes AS (
+  SELECT *, CAST(lag(state) OVER w IS DISTINCT FROM state AS INTEGER) AS is_new FROM states
+  WINDOW w AS (PARTITION BY post_id ORDER BY retrieved_on)
+),
+numbered AS (
+  SELECT *, CAST(sum(is_new) OVER (PARTITION BY post_id ORDER BY retrieved_on) AS INTEGER) AS version FROM changes
+),
+versions AS (
+  SELECT post_id, version, any_value(domain) AS domain, any_value(author) AS author, any_value(title) AS title,
+         any_value(selftext) AS selftext, any_value(created_utc) AS created_utc, min(retrieved_on) AS valid_from,
+         count(*) AS captures, bool_or(on_topic) AS on_topic
+  FROM numbered GROUP BY post_id, version
+)
+SELECT post_id, version, domain, author, title, selftext, created_utc, valid_from,
+       lead(valid_from) OVER (PARTITION BY post_id ORDER BY version) AS valid_to, captures, on_topic
+FROM versions"""
+
+SUGGEST_KEYWORDS = f"""
+WITH {LOADED},
+docs AS (SELECT terms, list_has_any(terms, {KEYWORDS}) AS hit FROM loaded WHERE word_count > 50),
+every AS (SELECT count(*) AS n, count(*) FILTER (hit) AS hits FROM docs),
+used AS (SELECT hit, unnest(list_distinct(terms)) AS term FROM docs),
+counts AS (SELECT term, count(*) AS posts, count(*) FILTER (hit) AS on_topic_posts FROM used GROUP BY term)
+SELECT term, posts, on_topic_posts,
+       CASE WHEN hits > 0 THEN (on_topic_posts / posts) / (hits / n) END AS lift
+FROM counts, every WHERE posts >= 5 AND NOT list_contains({KEYWORDS}, term)"""
+
+RANK_BY_RELEVANCE = f"""
+WITH {LOADED},
+docs AS (SELECT row_number() OVER () AS row_no, * FROM loaded WHERE word_count > 50),
+every AS (SELECT count(*) AS docs, avg(word_count) AS mean_length FROM docs),
+kw AS (SELECT DISTINCT list_name, lower(regexp_replace(keyword, '^\\s+|\\s+$', '', 'g')) AS keyword FROM keyword_lists),
+found AS (SELECT row_no, unnest(terms) AS keyword FROM docs),
+counts AS (
+  SELECT row_no, keyword, count(*) AS f FROM found
+  WHERE keyword IN (SELECT keyword FROM kw WHERE keyword IS NOT NULL) GROUP BY 1, 2
+),
+holding AS (SELECT keyword, count(*) AS n FROM counts GROUP BY 1)
+SELECT kw.list_name, any_value(d.post_id) AS post_id, any_value(d.retrieved_on) AS retrieved_on,
+       list(c.keyword ORDER BY c.keyword) AS matched,
+       sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * word_count / mean_length))) AS score
+FROM counts c JOIN kw USING (keyword) JOIN holding USING (keyword) JOIN docs d USING (row_no), every
+GROUP BY kw.list_name, row_no"""
+
+MAIL_NEW_POSTS_DAILY = f"""
+WITH {CANDIDATES},
+mails AS (
+  SELECT CAST(to_timestamp(retrieved_on) AS DATE) AS day, created_utc || '@' || domain AS message_id, sender,
+         title AS subject, created_utc, lower(selftext) AS body, word_count
+  FROM cand
+),
+due AS (
+  SELECT *, max(word_count) OVER (PARTITION BY sender ORDER BY day RANGE UNBOUNDED PRECEDING) AS longest FROM mails
+)
+SELECT min(day) AS day, min(message_id) AS message_id, sender, subject, created_utc, body, any_value(word_count) AS word_count
+FROM due WHERE word_count = longest GROUP BY sender, subject, created_utc, body"""
+
+CHAT_TRANSCRIPTS_TO_EML = f"""
+WITH valid AS (
+  SELECT *, CAST(sent_at AS DATE) AS day, {tokens_of('body')} AS tokens FROM chat_messages
+  WHERE sender <> '{DELETED_AUTHOR}' AND body <> ''
+)
+SELECT room, day, count(*) AS messages, count(DISTINCT sender) AS senders,
+       CAST(sum(len(tokens)) AS BIGINT) AS word_count,
+       string_agg(strftime(sent_at, '%H:%M:%S') || ' ' || sender || ': ' || lower(body), chr(10)
+                  ORDER BY sent_at, message_id) AS body
+FROM valid GROUP BY room, day
+HAVING sum(len(tokens)) > 50 AND bool_or(list_has_any(tokens, {KEYWORDS}))"""
+
 BY_JOB = {
     "select_input_columns": SELECT_INPUT_COLUMNS,
     "drop_incomplete": DROP_INCOMPLETE,
@@ -453,4 +559,11 @@ BY_JOB = {
     "stream_keyword_counts_hourly": STREAM_KEYWORD_COUNTS_HOURLY,
     "stream_chat_keyword_alerts": STREAM_CHAT_KEYWORD_ALERTS,
     "screen_reply_threads": SCREEN_REPLY_THREADS,
+    "screen_edited_messages": SCREEN_EDITED_MESSAGES,
+    "recover_withdrawn_posts": RECOVER_WITHDRAWN_POSTS,
+    "build_post_history": BUILD_POST_HISTORY,
+    "suggest_keywords": SUGGEST_KEYWORDS,
+    "rank_by_relevance": RANK_BY_RELEVANCE,
+    "mail_new_posts_daily": MAIL_NEW_POSTS_DAILY,
+    "chat_transcripts_to_eml": CHAT_TRANSCRIPTS_TO_EML,
 }

@@ -101,7 +101,10 @@ def fit_topics(
         return TopicModel(None, labels, docs.select(*keep), 0, k, tuple(keep))
     vectorizer = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol=terms, outputCol="features")
     features = vectorizer.transform(docs.select(*keep, terms)).select(*keep, "features")
-    features = features.persist()
+    # The fit reads the features many times, so they are dealt evenly to all cores; sorted,
+    # because the sampled documents depend on their order.
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    features = features.repartition(parts, *keep).sortWithinPartitions(*keep).persist()
     lda = LDA(
         k=k, maxIter=max_iter, optimizer="online", subsamplingRate=subsampling_rate,
         optimizeDocConcentration=False, docConcentration=[1.0 / k] * k,

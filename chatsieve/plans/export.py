@@ -39,6 +39,9 @@ def chats_to_eml(
     screened = screened.select(
         "position", "message_id", "sender", "subject", "created_utc", "body"
     ).checkpoint(eager=True)
+    if params.k is not None:
+        # A capped result is one partition; all cores render it.
+        screened = screened.repartition(spark.sparkContext.defaultParallelism, "position")
     rendered = eml.render_mime(screened, recipient, width)
     eml.write_eml_folder(rendered, output_folder, replace=replace)
     written = eml.read_eml_dump(spark, output_folder).select(

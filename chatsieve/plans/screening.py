@@ -48,6 +48,15 @@ def candidates(chats: DataFrame, params: ScreenParams = ScreenParams(), keep: Se
     return found if keep_tokens else found.drop("tokens")
 
 
+def with_on_topic(chats: DataFrame, params: ScreenParams = ScreenParams(), keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, the five chat columns and ``on_topic``: whether the row would
+    qualify for screening. Every row stays, and on_topic is never null."""
+    kws = matchable_keywords(params.keywords, params.stop_words, params.token_pattern)
+    tokenized = with_tokens(chats.select(*keep, *CHAT_COLUMNS), "selftext", "tokens", params.token_pattern)
+    qualifies = is_valid_chat() & (word_count("tokens") > params.min_words) & keyword_hit("tokens", kws)
+    return tokenized.select(*keep, *CHAT_COLUMNS, F.coalesce(qualifies, F.lit(False)).alias("on_topic"))
+
+
 def as_mail(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The e-mail view of chats: message_id, sender, subject, created_utc,
     body (lower-cased text) and word_count."""

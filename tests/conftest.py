@@ -55,7 +55,7 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def duck(tables_dir: str, names=("posts", "chat_messages", "keyword_lists", "dump_lines")):
+def duck(tables_dir: str, names=("posts", "chat_messages", "message_edits", "keyword_lists", "dump_lines")):
     import duckdb
 
     con = duckdb.connect()
