@@ -108,3 +108,24 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     raw = np.ascontiguousarray(values)
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
         None, pa.py_buffer(np.ascontiguousarray(bounds.astype(np.int64) * raw.itemsize)), pa.py_buffer(raw)]).cast(pa.binary())
+
+
+def word_strings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """All words of ``texts.words()`` as one array of bytes."""
+    bounds = np.concatenate(([0], np.cumsum(ends - starts)))
+    return binary_column(texts.data[~_SPACE[texts.data]], bounds)
+
+
+def joined_words(texts: Texts, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space, as strings."""
+    at, lengths = starts[kept], (ends - starts)[kept] + 1
+    left = np.append(texts.data, np.uint8(32))[spread(at, lengths)]
+    stops = np.cumsum(lengths)
+    left[stops - 1] = 32
+    count = np.concatenate(([0], np.cumsum(kept)))[first]
+    # No space behind the last word of a text.
+    last = count[1:][np.diff(count) > 0]
+    whole = np.ones(len(left), bool)
+    whole[stops[last - 1] - 1] = False
+    sizes = np.concatenate(([0], stops))[count] - np.searchsorted(last, count, "right")
+    return binary_column(left[whole], sizes).cast(pa.string())

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import leaks, lines, packing, pii, quality, repeats, similar, token_files, toxicity as toxic_models
+from chatsieve.llm import leaks, lines, packing, periodic, pii, quality, repeats, similar, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -97,3 +97,18 @@ def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that documents hold, whole or paraphrased."""
     return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the one with the most periods (ties:
+    the first, then the shortest period), and digests of all runs and of the
+    text with only the first period of each."""
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), lambda a, x: F.when(
+        a.isNull() | (x["length"] * a["period"] > a["length"] * x["period"]), x).otherwise(a))
+    listed = F.array_join(F.transform("runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    # The one-row generator keeps the search for the best run from being repeated per column.
+    found = periodic.with_periodic_runs(docs).select("*", F.explode(F.array(best)).alias("best"))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
