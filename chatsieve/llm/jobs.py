@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatsieve.llm import leaks, lines, packing, periodic, pii, quality, repeats, similar, token_files, toxicity as toxic_models
+from chatsieve.llm import leaks, lines, packing, periodic, phrases, pii, quality, repeats, secrets, similar, token_files, toxicity as toxic_models
 from chatsieve.session import fresh_work_dir
 from chatsieve.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document and whether the line rules keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -36,15 +41,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = F.col("personal_data")
     base = F.filter(found, lambda x: x["kind"].isin(*pii.BASE_KINDS))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-
     def counted(kind: str) -> Column:
         return F.size(F.filter(found, lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     # One row in, one out: the generator keeps the spans from being worked out once per column.
     spans = pii.with_personal_data(docs).select("doc_id", F.explode(F.array("personal_data")).alias("personal_data"))
-    return spans.select("doc_id", *map(counted, pii.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(found).alias("spans"))
+    return spans.select("doc_id", *map(counted, pii.BASE_KINDS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(found).alias("spans"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,3 +114,20 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
         F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of the secrets and linked credentials in every document."""
+    found = secrets.with_secrets(read_table(spark, tables_dir, "documents"))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda x: x["kind"].isin(*secrets.BASE))
+    return found.select("doc_id", *map(counted, secrets.BASE),
+                        F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words most often stand together."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
