@@ -2,7 +2,7 @@
 
 The graph's edges are the longest word sequences of interest, one from each
 word on; its nodes are the sequences shorter by a word, which neighbouring
-edges share. Only edges are counted in the texts. How often a shorter sequence
+edges share. Only words and edges are counted in the texts. How often a shorter sequence
 occurs follows from them: it is the flow out of its node, that is the sum of the
 edges that begin with it, plus the pieces of text that end with it. Where most of
 a phrase's flow goes on along one edge, the two are compacted into the longer.
@@ -12,17 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import binary_column, spread, texts_of
+from chatsieve.llm.arrays import Texts, binary_column, mixed, spread, texts_of
 from chatsieve.llm.tables import stored
 
-#: Bytes that separate words, and bytes that no phrase crosses.
-SPACES, STOPS = b" \t", b".,;:!?\n\v\f\r"
+#: Kinds of bytes: part of a word (0), between words (1), end of a piece, which no phrase crosses (2).
+KIND = np.zeros(256, np.uint8)
+KIND[list(b" \t")], KIND[list(b".,;:!?\n\v\f\r")] = 1, 2
+#: Capital letters A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 @dataclass(frozen=True)
@@ -37,56 +42,101 @@ class PhraseRules:
     top: int = 2000
 
 
+@dataclass(frozen=True)
+class _Words:
+    """The words of some texts in order: their bytes in lower case (A-Z), where
+    each starts and ends, its language and piece (both as numbers), and an id, a
+    hash of language and word."""
+
+    texts: Texts
+    starts: np.ndarray
+    ends: np.ndarray
+    lang: pa.Array
+    text: np.ndarray
+    piece: np.ndarray
+    ids: np.ndarray
+
+
+def _words(texts: Texts) -> _Words:
+    kinds = KIND[texts.data]
+    edge = np.ones(len(kinds) + 1, bool)
+    edge[1:-1] = (kinds[1:] != 0) | (kinds[:-1] != 0)
+    edge[texts.bounds] = True
+    starts = np.flatnonzero(edge[:-1] & (kinds == 0))
+    ends = np.flatnonzero(edge[1:] & (kinds == 0)) + 1
+    text = np.searchsorted(texts.bounds, starts, "right") - 1
+    lower = Texts(texts.rows, LOWER[texts.data], texts.bounds)
+    lang = texts.rows.column("lang").dictionary_encode()
+    seeds = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in lang.dictionary.to_pylist()]
+    own = np.array(seeds, np.uint64)[lang.indices.to_numpy()][text]
+    ids = mixed(lower.byte_hasher().of(starts, ends) ^ own)
+    return _Words(lower, starts, ends, lang, text, np.cumsum(kinds == 2)[starts] + text, np.maximum(ids, np.uint64(1)).view(np.int64))
+
+
 def _edges(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang`` and ``gram``: from every word on, the next ``longest`` words of
-    its piece (fewer at its end), in lower case (A-Z), joined by one space."""
-    kind = np.zeros(256, np.uint8)
-    kind[list(SPACES)], kind[list(STOPS)] = 1, 2
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
+    """The ids ``w0``, ``w1``, ... of every word and those after it in its
+    piece, ``longest`` in all; 0 stands behind the end of a piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batches):
-            kinds = kind[texts.data]
-            edge = np.ones(len(kinds) + 1, bool)
-            edge[1:-1] = (kinds[1:] != 0) | (kinds[:-1] != 0)
-            edge[texts.bounds] = True
-            starts = np.flatnonzero(edge[:-1] & (kinds == 0))
-            ends = np.flatnonzero(edge[1:] & (kinds == 0)) + 1
-            if not len(starts):
-                continue
-            text = np.searchsorted(texts.bounds, starts, "right") - 1
-            piece = np.cumsum(kinds == 2)[starts] + text  # grows from piece to piece
-            last = np.minimum(np.arange(len(starts)) + longest, np.searchsorted(piece, piece, "right")) - 1
-            # All words back to back with one space behind each; a gram is a stretch of that.
-            words = np.append(lower[texts.data], np.uint8(32))[spread(starts, ends - starts + 1)]
-            after = np.cumsum(ends - starts + 1)
-            words[after - 1] = 32
-            begin = after - (ends - starts + 1)
-            lang = texts.rows.column("lang")
-            for a in range(0, len(starts), 100_000):
-                part = slice(a, a + 100_000)
-                lengths = after[last[part]] - 1 - begin[part]
-                grams = binary_column(words[spread(begin[part], lengths)], np.concatenate(([0], np.cumsum(lengths))))
-                yield pa.RecordBatch.from_pydict({"lang": lang.take(pa.array(text[part])), "gram": grams.cast(pa.string())})
-
-    named = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(cut, "lang string, gram string")
+            words = _words(texts)
+            columns = {"w0": words.ids}
+            for k in range(1, min(longest, len(words.ids))):
+                columns[f"w{k}"] = np.append(np.where(words.piece[k:] == words.piece[:-k], words.ids[k:], 0), np.zeros(k, np.int64))
+            none = np.zeros(len(words.ids), np.int64)
+            yield pa.RecordBatch.from_pydict({f"w{k}": pa.array(columns.get(f"w{k}", none)) for k in range(longest)})
+
+    return docs.mapInArrow(cut, ", ".join(f"w{k} bigint" for k in range(longest)))
+
+
+def _vocabulary(docs: DataFrame) -> DataFrame:
+    """``id``, ``lang``, ``word`` and ``n`` (occurrences) of every word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in texts_of(batches):
+            words = _words(texts)
+            ids, at, n = np.unique(words.ids, return_index=True, return_counts=True)
+            lengths = words.ends[at] - words.starts[at]
+            strings = binary_column(words.texts.data[spread(words.starts[at], lengths)], np.concatenate(([0], np.cumsum(lengths))))
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(ids), "lang": words.lang.take(pa.array(words.text[at])).cast(pa.string()),
+                "word": strings.cast(pa.string()), "n": pa.array(n)})
+
+    found = docs.mapInArrow(count, "id bigint, lang string, word string, n bigint")
+    return found.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
     """``lang``, ``phrase``, ``n``: the occurrences of every phrase of 1 to
     ``max_words`` words that has ``min_count`` or more, and of all words under
-    the phrase ''. Frequent sequences are combined before each shuffle."""
-    edges = _edges(docs, rules.max_words).groupBy("lang", "gram").agg(F.count("*").alias("n"))
-    # A gram adds to every sequence that it begins with; most whole grams are rare and end here.
-    shorter = [F.substring_index("gram", " ", k) for k in range(1, rules.max_words)]
-    whole = F.when(F.col("n") >= rules.min_count, F.col("gram"))
-    begins = F.array_distinct(F.array(F.lit(""), *shorter, F.when(
-        F.size(F.split("gram", " ")) == rules.max_words, whole)))
-    flow = edges.select("lang", "n", F.explode(begins).alias("phrase")).where(F.col("phrase").isNotNull())
-    return flow.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= rules.min_count) | (F.col("phrase") == ""))
+    the phrase ''.
+
+    Words travel as 64-bit hashes and get their text back at the end, when few
+    phrases are left. Equal edges, and equal nodes, are combined before each
+    shuffle, so that a frequent one weighs no more than others.
+    """
+    docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    vocabulary = stored(_vocabulary(docs), "phrase-words")
+    ids = [f"w{k}" for k in range(rules.max_words)]
+    edges = _edges(docs, rules.max_words).groupBy(*ids).agg(F.count("*").alias("n"))
+
+    def begin(length: int) -> Column:
+        """The node of an edge's first words; null if its piece ends before, or an edge that is rare."""
+        key = F.struct(*[F.col(w) if k < length else F.lit(0).cast("bigint").alias(w) for k, w in enumerate(ids)], "n")
+        worth = F.col("n") >= rules.min_count if length == rules.max_words else F.lit(True)
+        return F.when((F.col(ids[length - 1]) != 0) & worth, key)
+
+    flow = edges.select(F.explode(F.array(*[begin(k) for k in range(2, rules.max_words + 1)])).alias("node")).where("node is not null")
+    counts = flow.select("node.*").groupBy(*ids).agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
+    phrases = stored(counts, "phrase-ids").select("*", F.lit("").alias("phrase"), F.lit(None).cast("string").alias("lang"))
+    names = vocabulary.where(F.col("n") >= rules.min_count)
+    for k, w in enumerate(ids):
+        own = names.select(F.col("id").alias(w), F.col("word").alias("_word"), F.col("lang").alias("_lang"))
+        phrases = phrases.join(own, w, "left").withColumn("phrase", F.concat_ws(" ", "phrase", "_word") if k else F.col("_word"))
+        phrases = phrases.withColumn("lang", F.coalesce("lang", "_lang")).drop("_word", "_lang")
+    single = names.select("lang", F.col("word").alias("phrase"), "n")
+    every = vocabulary.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("phrase"), "n")
+    return phrases.select("lang", "phrase", "n").unionByName(single).unionByName(every)
 
 
 def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFrame:
