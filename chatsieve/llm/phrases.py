@@ -34,19 +34,21 @@ LOWER[65:91] += 32
 class PhraseRules:
     """Phrases have 2 to ``max_words`` words and ``min_count`` occurrences or
     more. A phrase is dropped if a longer one around it has at least
-    ``absorbed`` percent of its occurrences. ``top``: phrases per language."""
+    ``absorbed`` percent of its occurrences. ``top``: phrases per language. ``short_codes``:
+    words, the most frequent ones, that travel in fewer bytes."""
 
     max_words: int = 3
     min_count: int = 10
     absorbed: int = 50
     top: int = 2000
+    short_codes: int = 1 << 19
 
 
 @dataclass(frozen=True)
 class _Words:
     """The words of some texts in order: their bytes in lower case (A-Z), where
     each starts and ends, its language and piece (both as numbers), and an id, a
-    hash of language and word."""
+    63-bit hash of language and word."""
 
     texts: Texts
     starts: np.ndarray
@@ -69,24 +71,81 @@ def _words(texts: Texts) -> _Words:
     lang = texts.rows.column("lang").dictionary_encode()
     seeds = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in lang.dictionary.to_pylist()]
     own = np.array(seeds, np.uint64)[lang.indices.to_numpy()][text]
-    ids = mixed(lower.byte_hasher().of(starts, ends) ^ own)
-    return _Words(lower, starts, ends, lang, text, np.cumsum(kinds == 2)[starts] + text, np.maximum(ids, np.uint64(1)).view(np.int64))
+    ids = mixed(lower.byte_hasher().of(starts, ends) ^ own) >> np.uint64(1)
+    return _Words(lower, starts, ends, lang, text, np.cumsum(kinds == 2)[starts] + text, np.maximum(ids, 1).astype(np.int64))
 
 
-def _edges(docs: DataFrame, longest: int) -> DataFrame:
-    """The ids ``w0``, ``w1``, ... of every word and those after it in its
-    piece, ``longest`` in all; 0 stands behind the end of a piece."""
+class _Packing:
+    """Edges as few numbers. The most frequent words have short codes from 1 on, and an edge or
+    node of such words alone is one number; any other word's code is its id made negative, and an
+    edge with one takes a number per word. 0 stands behind the end of a piece.
+
+    ``ids``: the words with short codes, ascending. How many there are changes
+    the size of the shuffles, never the counts.
+    """
+
+    def __init__(self, ids: np.ndarray, width: int) -> None:
+        self.ids, self.width, self.bits = ids, width, 63 // width
+        self.columns = [f"e{k}" for k in range(width)]
+
+    def codes(self, ids: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.ids, ids)
+        known = np.append(self.ids, 0)[at] == ids
+        return np.where(known, at + 1, ids | np.iinfo(np.int64).min)
+
+    def packed(self, codes: list[np.ndarray]) -> pa.RecordBatch:
+        short = np.logical_and.reduce([c >= 0 for c in codes])
+        one = sum(np.where(short, c, 0) << self.bits * (self.width - 1 - k) for k, c in enumerate(codes))
+        columns = [np.where(short, 0 if k else one, c) for k, c in enumerate(codes)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], self.columns)
+
+    def words(self) -> list[Column]:
+        """The codes of a packed edge's words."""
+        short = F.lit(True)
+        for k, e in enumerate(self.columns):
+            short = short & (F.col(e) == 0 if k else F.col(e) >= 0)
+        mask = F.lit((1 << self.bits) - 1).cast("bigint")
+        return [F.when(short, F.shiftright("e0", self.bits * (self.width - 1 - k)).bitwiseAND(mask)).otherwise(F.col(e)).alias(f"w{k}")
+                for k, e in enumerate(self.columns)]
+
+    def node(self, length: int) -> list[Column]:
+        """The first ``length`` words ``w0``, ``w1``, ... packed as a node."""
+        own = [F.col(f"w{k}") for k in range(length)]
+        short, one = F.lit(True), F.lit(0).cast("bigint")
+        for k, w in enumerate(own):
+            short, one = short & (w >= 0), one + F.shiftleft(w, self.bits * (self.width - 1 - k))
+        rest = [F.lit(0).cast("bigint")] * (self.width - length)
+        return [F.when(short, F.lit(0) if k else one).otherwise(w).alias(e) for k, (w, e) in enumerate(zip([*own, *rest], self.columns, strict=True))]
+
+
+def _edges(docs: DataFrame, packing: _Packing) -> DataFrame:
+    """Every word with those after it in its piece, packed."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batches):
             words = _words(texts)
-            columns = {"w0": words.ids}
-            for k in range(1, min(longest, len(words.ids))):
-                columns[f"w{k}"] = np.append(np.where(words.piece[k:] == words.piece[:-k], words.ids[k:], 0), np.zeros(k, np.int64))
-            none = np.zeros(len(words.ids), np.int64)
-            yield pa.RecordBatch.from_pydict({f"w{k}": pa.array(columns.get(f"w{k}", none)) for k in range(longest)})
-
-    return docs.mapInArrow(cut, ", ".join(f"w{k} bigint" for k in range(longest)))
+            own = packing.codes(words.ids)
+            codes = [own]
+            for k in range(1, packing.width):
+                after = np.zeros(len(own), np.int64)
+                after[:-k] = np.where(words.piece[k:] == words.piece[:-k], own[k:], 0)
+                codes.append(after)
+            yield packing.packed(codes)
+
+    return docs.mapInArrow(cut, ", ".join(f"{e} bigint" for e in packing.columns))
+
+
+def _frequent(vocabulary: DataFrame, most: int) -> np.ndarray:
+    """The ids of the words with at least 2^x occurrences, for the least x that leaves at most ``most`` words."""
+    sizes = dict(vocabulary.groupBy(F.floor(F.log2("n")).alias("x")).count().collect())
+    least, total = 64, 0
+    for x in sorted(sizes, reverse=True):
+        total += sizes[x]
+        if total > most:
+            break
+        least = x
+    found = vocabulary.where(F.floor(F.log2("n")) >= least).select("id").toArrow()
+    return np.sort(found.column("id").to_numpy().astype(np.int64))
 
 
 def _vocabulary(docs: DataFrame) -> DataFrame:
@@ -111,28 +170,36 @@ def phrase_counts(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     ``max_words`` words that has ``min_count`` or more, and of all words under
     the phrase ''.
 
-    Words travel as 64-bit hashes and get their text back at the end, when few
+    Words travel as numbers and get their text back at the end, when few
     phrases are left. Equal edges, and equal nodes, are combined before each
     shuffle, so that a frequent one weighs no more than others.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     vocabulary = stored(_vocabulary(docs), "phrase-words")
-    ids = [f"w{k}" for k in range(rules.max_words)]
-    edges = _edges(docs, rules.max_words).groupBy(*ids).agg(F.count("*").alias("n"))
+    width = rules.max_words
+    packing = _Packing(_frequent(vocabulary, min(rules.short_codes, (1 << 63 // width) - 1)), width)
+    edges = _edges(docs, packing).groupBy(*packing.columns).agg(F.count("*").alias("n")).select("n", *packing.words())
 
     def begin(length: int) -> Column:
         """The node of an edge's first words; null if its piece ends before, or an edge that is rare."""
-        key = F.struct(*[F.col(w) if k < length else F.lit(0).cast("bigint").alias(w) for k, w in enumerate(ids)], "n")
-        worth = F.col("n") >= rules.min_count if length == rules.max_words else F.lit(True)
-        return F.when((F.col(ids[length - 1]) != 0) & worth, key)
-
-    flow = edges.select(F.explode(F.array(*[begin(k) for k in range(2, rules.max_words + 1)])).alias("node")).where("node is not null")
-    counts = flow.select("node.*").groupBy(*ids).agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
-    phrases = stored(counts, "phrase-ids").select("*", F.lit("").alias("phrase"), F.lit(None).cast("string").alias("lang"))
-    names = vocabulary.where(F.col("n") >= rules.min_count)
-    for k, w in enumerate(ids):
-        own = names.select(F.col("id").alias(w), F.col("word").alias("_word"), F.col("lang").alias("_lang"))
-        phrases = phrases.join(own, w, "left").withColumn("phrase", F.concat_ws(" ", "phrase", "_word") if k else F.col("_word"))
+        worth = F.col("n") >= rules.min_count if length == width else F.lit(True)
+        return F.when((F.col(f"w{length - 1}") != 0) & worth, F.struct(*packing.node(length), "n"))
+
+    flow = edges.select(F.explode(F.array(*[begin(k) for k in range(2, width + 1)])).alias("node")).where("node is not null")
+    counts = flow.select("node.*").groupBy(*packing.columns).agg(F.sum("n").alias("n")).where(F.col("n") >= rules.min_count)
+    phrases = stored(counts.select("n", *packing.words()), "phrase-codes").select(
+        "*", F.lit("").alias("phrase"), F.lit(None).cast("string").alias("lang"))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = pa.array(packing.codes(batch.column("id").to_numpy()))
+            yield pa.RecordBatch.from_arrays([codes, *batch.columns[1:]], ["code", *batch.schema.names[1:]])
+
+    names = vocabulary.where(F.col("n") >= rules.min_count).mapInArrow(coded, "code bigint, lang string, word string, n bigint")
+    names = stored(names, "phrase-names")
+    for k in range(width):
+        own = names.select(F.col("code").alias(f"w{k}"), F.col("word").alias("_word"), F.col("lang").alias("_lang"))
+        phrases = phrases.join(own, f"w{k}", "left").withColumn("phrase", F.concat_ws(" ", "phrase", "_word") if k else F.col("_word"))
         phrases = phrases.withColumn("lang", F.coalesce("lang", "_lang")).drop("_word", "_lang")
     single = names.select("lang", F.col("word").alias("phrase"), "n")
     every = vocabulary.groupBy("lang").agg(F.sum("n").alias("n")).select("lang", F.lit("").alias("phrase"), "n")

@@ -35,7 +35,7 @@ def plain_phrases(rows, rules):
     return sorted(out)
 
 
-@pytest.mark.parametrize("rules", [PhraseRules(), PhraseRules(top=5), PhraseRules(max_words=4, min_count=3, absorbed=80)])
+@pytest.mark.parametrize("rules", [PhraseRules(), PhraseRules(top=5), PhraseRules(max_words=4, min_count=3, absorbed=80), PhraseRules(short_codes=6)])
 def test_phrases_equal_a_plain_count(spark, rules):
     rng = random.Random(6)
     words = ["New", "york", "city", "É", "a", "of", "the", "x y", "�"]
