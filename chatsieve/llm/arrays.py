@@ -18,6 +18,8 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 #: as spaces; bytes of other scripts stay.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[:128] = [ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(128)]
+_PLAIN_DIGITS = _PLAIN.copy()
+_PLAIN_DIGITS[48:58] = range(48, 58)
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -59,9 +61,9 @@ class Texts:
     def __init__(self, rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray) -> None:
         self.rows, self.data, self.bounds = rows, data, bounds
 
-    def plain(self) -> Texts:
-        """The same texts in lower case, with spaces for punctuation and digits."""
-        return Texts(self.rows, _PLAIN[self.data], self.bounds)
+    def plain(self, digits: bool = False) -> Texts:
+        """The same texts in lower case, with spaces for punctuation and, unless ``digits``, for digits."""
+        return Texts(self.rows, (_PLAIN_DIGITS if digits else _PLAIN)[self.data], self.bounds)
 
     def byte_hasher(self) -> Hasher:
         return Hasher(_VALUES[self.data])

@@ -23,8 +23,10 @@ class LeakRules:
     on, about; ``cosine``: least cosine of a candidate; ``overlap``: least share
     of an item's words that a passage has in order, or ``loose`` if it also has
     ``answer`` of the item's last sentence; ``weight``: least share of an item's
-    squared word weights that a passage must have to be compared; ``items``: items searched at once
-    (more are searched in turns)."""
+    squared word weights that a passage must have to be compared; ``short``:
+    items of fewer words are only found word for word, since other texts have
+    most of their words by chance; ``items``: items searched at once (more are
+    searched in turns)."""
 
     words: int = 32
     step: int = 12
@@ -35,6 +37,7 @@ class LeakRules:
     loose: float = 0.6
     weight: float = 0.35
     answer: float = 0.8
+    short: int = 8
     items: int = 2000
 
 
@@ -52,7 +55,7 @@ def common_words(a: list[int], b: list[int]) -> int:
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    plain = texts.plain()
+    plain = texts.plain(digits=True)
     starts, ends, first = plain.words()
     return plain.byte_hasher().of(starts, ends).view(np.int64), first
 
@@ -193,7 +196,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; items and documents without words are never found. The case of
-    ASCII letters, ASCII punctuation and digits do not count.
+    ASCII letters and ASCII punctuation do not count; numbers are words.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     benchmark = benchmark.select("item_id", "text").where("text is not null")
@@ -223,19 +226,23 @@ def _search(docs: DataFrame, space: _Space, id_type: str, rules: LeakRules) -> D
             at = space.known(hashes)
             row, start, end = _rich_passages(first, space.weights[at], min(space.least, needed.min()), rules)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for a in range(0, len(row), 128):
-                part = slice(a, a + 128)
-                sizes = end[part] - start[part]
-                inside, heads = at[spread(start[part], sizes)], np.cumsum(sizes) - sizes
-                vectors = np.add.reduceat(space.axes[inside], heads, axis=0)
-                mass = np.add.reduceat(space.weights[inside] ** 2, heads)
-                # Plain loops: a threaded product in every task at once would fight for cores.
-                cosines = np.einsum("ik,jk->ij", _units(vectors), space.vectors)
+            at, squares = np.append(at, len(space.words)), space.weights ** 2
+            for a in range(0, len(row), 512):
+                part = slice(a, a + 512)
+                place = start[part, None] + np.arange(rules.words)
+                inside = at[np.where(place < end[part, None], place, len(at) - 1)]  # short passages end in a word without weight
+                vectors = np.zeros((len(inside), space.axes.shape[1]), np.float32)
+                for own in inside.T:
+                    vectors += space.axes[own]
+                mass = squares[inside].sum(axis=1)
+                cosines = _units(vectors) @ space.vectors.T
                 for p, k in zip(*(x.tolist() for x in np.nonzero((cosines >= rules.cosine) & (mass[:, None] >= needed))), strict=True):
                     r, item = int(row[a + p]), space.items[k]
                     # The item may begin before the passage or end behind it.
                     low = max(int(start[a + p]) - len(item), int(first[r]))
                     near = hashes[low:min(int(end[a + p]) + len(item), int(first[r + 1]))].tolist()
+                    if len(item) < rules.short and not any(near[i:i + len(item)] == item for i in range(len(near))):
+                        continue
                     overlap = common_words(item, near) / len(item)
                     answer = space.answers[k]
                     if overlap >= rules.overlap or overlap >= rules.loose and answer and (

@@ -122,7 +122,7 @@ def _edges(docs: DataFrame, packing: _Packing) -> DataFrame:
     """Every word with those after it in its piece, packed."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in texts_of(batches):
+        for texts in texts_of(batches, size=1 << 20):
             words = _words(texts)
             own = packing.codes(words.ids)
             codes = [own]
@@ -152,7 +152,7 @@ def _vocabulary(docs: DataFrame) -> DataFrame:
     """``id``, ``lang``, ``word`` and ``n`` (occurrences) of every word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in texts_of(batches):
+        for texts in texts_of(batches, size=1 << 20):
             words = _words(texts)
             ids, at, n = np.unique(words.ids, return_index=True, return_counts=True)
             lengths = words.ends[at] - words.starts[at]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -186,6 +187,28 @@ def test_leaks_find_whole_and_changed_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(50, 0), (51, 1)}
 
 
+def test_leaks_equal_a_search_of_all_pairs(spark):
+    rng = random.Random(12)
+    items = [(k, made_up_text(rng, rng.randrange(12, 40))) for k in range(30)] + [(99, "12 * 7 + 5 = 89")]
+    rows = [(k, made_up_text(rng, 150)) for k in range(40)] + [(500, "so 12 * 7 + 5 = 89 it is"), (501, "12 monkeys, 7 days, 5 pm")]
+    for k, text in items[:30]:
+        words = text.split()
+        for _ in range(k % 8):
+            words[rng.randrange(len(words))] = "changed"
+        rows.append((100 + k, made_up_text(rng, k * 4) + " " + " ".join(words) + " " + made_up_text(rng, 40)))
+    plain = {k: re.findall("[a-z0-9]+", t.lower()) for k, t in items}
+    want = set()
+    for d, text in rows:
+        own = re.findall("[a-z0-9]+", text.lower())
+        for k, item in plain.items():
+            if any(leaks.common_words(item, own[i:i + 2 * len(item)]) >= 0.7 * len(item) for i in range(0, len(own), 4)):
+                want.add((d, k))
+    got = {(r.doc_id, r.item_id) for r in leaks.find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert (500, 99) in got and (501, 99) not in got
+    assert len(want) > 20 and len(got & want) >= 0.9 * len(want) and all(d - 100 == k for d, k in got - {(500, 99)})
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
