@@ -232,11 +232,14 @@ def _search(docs: DataFrame, space: _Space, id_type: str, rules: LeakRules) -> D
                 place = start[part, None] + np.arange(rules.words)
                 inside = at[np.where(place < end[part, None], place, len(at) - 1)]  # short passages end in a word without weight
                 vectors = np.zeros((len(inside), space.axes.shape[1]), np.float32)
+                taken = np.empty_like(vectors)
                 for own in inside.T:
-                    vectors += space.axes[own]
+                    vectors += np.take(space.axes, own, axis=0, out=taken, mode="clip")
                 mass = squares[inside].sum(axis=1)
                 cosines = _units(vectors) @ space.vectors.T
-                for p, k in zip(*(x.tolist() for x in np.nonzero((cosines >= rules.cosine) & (mass[:, None] >= needed))), strict=True):
+                p, k = np.divmod(np.flatnonzero(cosines.reshape(-1) >= rules.cosine), len(space.items))
+                heavy = mass[p] >= needed[k]
+                for p, k in zip(p[heavy].tolist(), k[heavy].tolist(), strict=True):
                     r, item = int(row[a + p]), space.items[k]
                     # The item may begin before the passage or end behind it.
                     low = max(int(start[a + p]) - len(item), int(first[r]))
