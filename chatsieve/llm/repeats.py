@@ -8,8 +8,10 @@ windows have equal minimisers, so they meet in one bucket:
 
 1. Runs whose bucket holds no other run are unique and drop out.
 2. Runs with equal content as a whole are settled together.
-3. Only where a bucket holds different runs, at the edges of a shared passage,
-   are single windows compared, by the hash of each window's whole content.
+3. The windows of a run all hold its minimiser, and each reaches half of the
+   rest or more to its left or to its right. Only where different runs of a
+   bucket agree on that stretch, at the edges of a shared passage, are single
+   windows of that side compared, by the hash of each window's whole content.
 """
 
 from __future__ import annotations
@@ -57,8 +59,11 @@ def _sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(texts: Texts, kind: Windows) -> pa.RecordBatch | None:
     """The runs of windows with one minimiser: ``doc_id, bucket, first, last``
-    (windows), ``content`` (hash of all that they cover) and ``again``
-    (whether the minimiser occurs twice, so that the run may repeat itself)."""
+    (windows), ``content`` (hash of all that they cover), ``again`` (whether the
+    minimiser occurs twice, so that the run may repeat itself), ``middle`` (the
+    last window that reaches further to the left of it than to the right), and
+    the hashes ``left`` and ``right`` of what all windows up to and after the
+    middle hold (null if there are none)."""
     hasher, bounds = kind.hashed(texts)
     n = int(bounds[-1])
     if n < kind.length:
@@ -85,12 +90,25 @@ def _runs(texts: Texts, kind: Windows) -> pa.RecordBatch | None:
         count = np.searchsorted(first, chosen[twin], "right") - low
         run = spread(low, count)
         again[run[own[heads][run] == np.repeat(pieces[chosen[twin]], count)]] = True
+    middle, sides = last, [pa.array(own[heads].view(np.int64)), pa.nulls(len(first), pa.int64())]
+    if not kind.earlier:
+        # The minimiser's place: no run is longer than the reach of its windows.
+        at, todo = np.searchsorted(chosen, last), np.arange(len(first))
+        while len(todo):
+            todo = todo[pieces[chosen[at[todo]]] != own[heads[todo]]]
+            at[todo] += 1
+        place, half = chosen[at], -(-(kind.length - kind.piece) // 2)
+        middle = place - half
+        low, high = np.maximum(middle, 0), np.minimum(place + kind.piece + half, n)
+        sides = [pa.array(hasher.of(low, place + kind.piece).view(np.int64), mask=first > middle),
+                 pa.array(hasher.of(place, high).view(np.int64), mask=last <= middle)]
     row = np.searchsorted(bounds, first, "right") - 1
     ids = texts.rows.column("doc_id").to_numpy(zero_copy_only=False)
     return pa.RecordBatch.from_pydict({
         "doc_id": pa.array(ids[row]), "bucket": pa.array(own[heads].view(np.int64)),
         "first": pa.array((first - bounds[row]).astype(np.int32)), "last": pa.array((last - bounds[row]).astype(np.int32)),
-        "content": pa.array(hasher.of(first, last + kind.length).view(np.int64)), "again": pa.array(again)})
+        "content": pa.array(hasher.of(first, last + kind.length).view(np.int64)), "again": pa.array(again),
+        "middle": pa.array((middle - bounds[row]).astype(np.int32)), "left": sides[0], "right": sides[1]})
 
 
 def _listed(ranges: DataFrame) -> DataFrame:
@@ -116,21 +134,33 @@ def repeated_windows(docs: DataFrame, kind: Windows) -> DataFrame:
             if found is not None:
                 yield found
 
-    runs = docs.mapInArrow(find, "doc_id bigint, bucket bigint, first int, last int, content bigint, again boolean")
+    runs = docs.mapInArrow(find, "doc_id bigint, bucket bigint, first int, last int, content bigint, again boolean, "
+                           "middle int, left bigint, right bigint")
     many = F.min("doc_id") < F.max("doc_id") if kind.earlier else (F.count("*") > 1) | F.max("again")
     buckets = runs.groupBy("bucket").agg(many.alias("many")).where("many").select("bucket")
     runs = stored(runs.join(buckets, "bucket"), "shared-runs")
 
     contents = runs.groupBy("bucket", "content").agg(
         F.min("doc_id").alias("owner"), F.min(F.struct("doc_id", "first")).alias("sample"),
-        F.count("*").alias("copies"), F.max("again").alias("again"))
-    mixed = contents.groupBy("bucket").agg(((F.count("*") > 1) | F.max("again")).alias("mixed"))
+        F.count("*").alias("copies"), F.max("again").alias("again"), F.min("left").alias("left"), F.min("right").alias("right"))
     copied: Column = F.col("doc_id") > F.col("owner") if kind.earlier else F.col("copies") > 1
-    settled = runs.join(contents.drop("again", "sample"), ["bucket", "content"]).where(copied).select("doc_id", "first", "last")
+    settled = runs.join(contents.select("bucket", "content", "owner", "copies"), ["bucket", "content"]).where(copied).select(
+        "doc_id", "first", "last")
+    # Different contents that agree on a side; a minimiser that occurs twice may stand in either place.
+    sides = contents.select("bucket", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("left").alias("part")), F.struct(F.lit(1).alias("side"), F.col("right").alias("part")))
+    ).alias("x")).select("bucket", "x.*").where("part is not null")
+    shared = sides.groupBy("bucket", "side", "part").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    twice = contents.groupBy("bucket").agg(F.max("again").alias("twice")).where("twice")
     # One settled run stands for all with its content when single windows are compared.
-    open_runs = (runs.join(contents.drop("again"), ["bucket", "content"])
-                 .where(~copied | (F.struct("doc_id", "first") == F.col("sample")))
-                 .join(mixed.where("mixed"), "bucket").select("doc_id", "first", "last"))
+    left_over = runs.join(contents.select("bucket", "content", "owner", "copies", "sample"), ["bucket", "content"]).where(
+        ~copied | (F.struct("doc_id", "first") == F.col("sample")))
+    halves = left_over.select("doc_id", "bucket", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("left").alias("part"), "first", F.least("last", "middle").alias("last")),
+        F.struct(F.lit(1).alias("side"), F.col("right").alias("part"), F.greatest("first", F.col("middle") + 1).alias("first"), "last"))
+    ).alias("x")).select("doc_id", "bucket", "x.*").where("part is not null")
+    open_runs = halves.join(twice, "bucket", "left_semi").unionByName(
+        halves.join(twice, "bucket", "left_anti").join(shared, ["bucket", "side", "part"], "left_semi")).select("doc_id", "first", "last")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in texts_of(batches):

@@ -44,7 +44,8 @@ def docs(spark, texts):
 
 
 @pytest.mark.parametrize("kind", [repeats.Windows("words", 50, 8, True), repeats.Windows("bytes", 200, 64, False),
-                                  repeats.Windows("words", 3, 2, False), repeats.Windows("bytes", 5, 3, True)])
+                                  repeats.Windows("words", 3, 2, False), repeats.Windows("bytes", 5, 3, True),
+                                  repeats.Windows("bytes", 9, 4, False), repeats.Windows("bytes", 20, 6, False)])
 def test_repeats_equal_plain_loops(docs, texts, kind):
     want = brute_force.repeats(texts, kind.unit, kind.length, kind.earlier)
     got = {r.doc_id: (r.n_units, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
