@@ -18,10 +18,10 @@ from chatsieve.llm.tokens import SLICE, encoder, with_end
 
 #: Ids in a block; the model starts anew in each. Ids that a section gathers
 #: before it is written (a longer document makes a larger section).
-BLOCK, SECTION = 4096, 4 << 20
+BLOCK, SECTION = 4096, 2 << 20
 SCALE, FLOOR = 30, np.uint64(1 << 31)
-MAGIC = b"TOK1"
-HEAD = "<4sQQI"
+MAGIC = b"TOK2"
+HEAD = "<4sQQ"
 
 
 class BlockModels:
@@ -29,14 +29,15 @@ class BlockModels:
 
     Order 2 and order 1 each remember which id followed a context last and how
     often that held; adaptive odds by their trust and agreement weigh the two
-    guesses against order 0, which counts ids by magnitude.
+    guesses against order 0, which predicts how common an id is: ids are numbered
+    by frequency, and the bit lengths of these ranks are counted, from ``prior`` on.
     """
 
-    def __init__(self, blocks: int) -> None:
+    def __init__(self, blocks: int, prior: np.ndarray) -> None:
         self.block = np.arange(blocks)
         self.after1, self.after2 = np.zeros(blocks << 10, np.int32), np.zeros(blocks << 11, np.int32)
         self.odds = np.full((2, blocks << 5), 1 << 14, np.int32)
-        self.counts = np.ones((17, blocks), np.int32)
+        self.counts = np.repeat(prior.astype(np.int32)[:, None], blocks, axis=1)
         self.last = self.before = np.zeros(blocks, np.int64)
         self.steps = 0
 
@@ -75,16 +76,22 @@ _MAGNITUDE = np.array([int(x).bit_length() for x in range(1 << 16)], np.int64)
 
 
 def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> bytes:
-    """Compressed blocks behind a table of their sizes; ids are below 65,536."""
+    """Compressed blocks, behind the ids by frequency, the blocks' sizes and
+    their checksums; ids are below 65,536."""
     if ids.size and int(ids.max()) >= 1 << 16:
         raise ValueError("token ids must be below 65,536")
     blocks = -(-len(ids) // block)
     steps = min(len(ids), block)
+    times = np.bincount(ids)
+    common = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+    rank = np.zeros(len(times), np.int64)
+    rank[common] = np.arange(len(common))
+    prior = 1 + np.bincount(_MAGNITUDE[rank], times, 17).astype(np.int64) * 1000 // max(len(ids), 1)
     grid = np.zeros(blocks * block, np.int64)
-    grid[:len(ids)] = ids
+    grid[:len(ids)] = rank[ids]
     grid = grid.reshape(blocks, block).T[:steps]
     first, width, low = (np.zeros((steps, blocks), np.uint32) for _ in range(3))
-    models = BlockModels(blocks)
+    models = BlockModels(blocks, prior)
     for t in range(steps):
         models.predict()
         now = grid[t]
@@ -121,18 +128,28 @@ def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> bytes:
         whole = state // wide
         state = (whole << scale) + (state - whole * wide) + first[t]
     sent = [words[:n, k][::-1].tobytes() for k, n in enumerate(used.tolist())]
-    return struct.pack("<II", blocks, block) + state.astype("<u8").tobytes() + used.astype("<u4").tobytes() + b"".join(sent)
+    checks = [zlib.crc32(ids[a:a + block].astype("<u4")) for a in range(0, len(ids), block)]
+    return b"".join((struct.pack("<III", blocks, block, len(common)), common.astype("<u2").tobytes(), prior.astype("<u2").tobytes(),
+                     np.array(checks, "<u4").tobytes(), state.astype("<u8").tobytes(), used.astype("<u4").tobytes(), *sent))
 
 
 def decode_blocks(data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ids of ``encode_blocks``."""
-    blocks, block = struct.unpack_from("<II", data)
-    state = np.frombuffer(data, "<u8", blocks, 8).copy()
-    used = np.frombuffer(data, "<u4", blocks, 8 + 8 * blocks).astype(np.int64)
-    words = np.append(np.frombuffer(data, "<u4", int(used.sum()), 8 + 12 * blocks), np.uint32(0))
+    """The ``n`` ids of ``encode_blocks``. A damaged block raises an error."""
+    blocks, block, different = struct.unpack_from("<III", data)
+    place = 12
+
+    def numbers(kind: str, count: int) -> np.ndarray:
+        nonlocal place
+        found = np.frombuffer(data, kind, count, place)
+        place += found.nbytes
+        return found
+
+    common, prior, checks = numbers("<u2", different), numbers("<u2", 17), numbers("<u4", blocks)
+    state, used = numbers("<u8", blocks).copy(), numbers("<u4", blocks).astype(np.int64)
+    words = np.append(numbers("<u4", int(used.sum())), np.uint32(0))
     at = np.cumsum(used) - used
     steps = min(n, block)
-    out, models, every = np.zeros((steps, blocks), np.uint32), BlockModels(blocks), np.arange(blocks)
+    out, models, every = np.zeros((steps, blocks), np.uint32), BlockModels(blocks, prior), np.arange(blocks)
     scale, mask = np.uint64(SCALE), np.uint64((1 << SCALE) - 1)
 
     def refill() -> None:
@@ -163,7 +180,11 @@ def decode_blocks(data: bytes, n: int) -> np.ndarray:
         now = np.where(hit2, models.guess2, np.where(hit1, models.guess1, rest))
         out[t] = now
         models.learn(now, _MAGNITUDE[now])
-    return out.T.reshape(-1)[:n] if steps == block else out.T[0]
+    # What stands behind the last id of a damaged block may be no rank at all.
+    ids = common[np.minimum(out.T.reshape(-1)[:n], different - 1)].astype("<u4")
+    if [zlib.crc32(ids[a:a + block]) for a in range(0, n, block)] != checks.tolist():
+        raise ValueError("damaged block of a token file")
+    return ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1,
@@ -173,7 +194,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     Each file is Parquet with one section per row: ``part`` and ``section``
     give the order, ``n_ids`` the ids in it, ``data`` the section itself (a
-    head with a checksum, the documents' ids and lengths, then the blocks). A
+    head, the documents' ids and lengths, then the blocks with a checksum each). A
     section holds whole documents and can be read alone. A null text counts as
     empty; a repeated document id is written as often as it occurs.
     """
@@ -187,8 +208,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             nonlocal section
             every = np.concatenate(ids)
             own = np.concatenate(keys).astype("<i8").tobytes() + np.concatenate(sizes).astype("<i8").tobytes()
-            data = (struct.pack(HEAD, MAGIC, len(own) // 16, len(every), zlib.crc32(every.astype("<u4")))
-                    + own + encode_blocks(every))
+            data = struct.pack(HEAD, MAGIC, len(own) // 16, len(every)) + own + encode_blocks(every)
             section += 1
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "section": pa.array([section], pa.int32()),
@@ -213,7 +233,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: ``doc_id, start`` (ids of all
     documents before it), ``n_tokens`` and ``ids`` (unsigned 32-bit
-    little-endian numbers). A damaged section raises an error."""
+    little-endian numbers). A damaged block raises an error."""
     files = spark.read.parquet(path)
     order = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     # One row per written file: few enough for one ordered sum.
@@ -226,12 +246,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for data, start in zip(batch.column("data"), batch.column("start").to_pylist(), strict=True):
                 data = data.as_py()
-                magic, n_docs, n, check = struct.unpack_from(HEAD, data)
+                magic, n_docs, n = struct.unpack_from(HEAD, data)
                 at = struct.calcsize(HEAD)
+                if magic != MAGIC:
+                    raise ValueError("not a section of a token file")
                 keys, sizes = np.frombuffer(data, "<i8", 2 * n_docs, at).reshape(2, -1)
-                ids = decode_blocks(data[at + 16 * n_docs:], n).astype("<u4")
-                if magic != MAGIC or zlib.crc32(ids) != check:
-                    raise ValueError("damaged section of a token file")
+                ids = decode_blocks(data[at + 16 * n_docs:], n)
                 bounds = np.concatenate(([0], np.cumsum(sizes)))
                 for a in range(0, n_docs, 2000):
                     b = min(a + 2000, n_docs)

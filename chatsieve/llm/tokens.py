@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from chatsieve.llm.arrays import Texts, spread
 
 #: Distinct words whose ids a worker keeps between batches.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 500_000
 #: Bytes of text encoded at once: the more, the fewer distinct words per byte.
 SLICE = 6 << 20
 

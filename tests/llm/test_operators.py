@@ -104,6 +104,17 @@ def test_blocks_round_trip(ids):
     assert (token_files.decode_blocks(token_files.encode_blocks(ids), len(ids)) == ids).all()
 
 
+def test_blocks_are_small_and_checked():
+    rng = np.random.default_rng(5)
+    ids = rng.permutation(50_000)[np.minimum(rng.zipf(1.3, 60_000), 50_000) - 1].astype(np.uint32)
+    data = token_files.encode_blocks(ids)
+    assert len(data) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+    damaged = bytearray(data)
+    damaged[-20_000] ^= 1
+    with pytest.raises(ValueError, match="damaged block"):
+        token_files.decode_blocks(bytes(damaged), len(ids))
+
+
 def test_personal_data_spans(spark):
     # Invented addresses and numbers; only the card's and the account's checksums are valid.
     text = "é mail a.b@c.example.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112, ip 10.0.0.256 1.2.3.4 " \
