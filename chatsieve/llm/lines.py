@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,11 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     """Insertions, deletions and replacements that turn one text into the
     other, or some number above ``most`` if they are more; one column of the
     table at a time, as the bits of whole numbers."""
+    # Like lines mostly agree at both ends, however long they are.
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[:len(a) - end], b[:len(b) - end]
     if not a or not b:
         return len(a) or len(b)
     where: dict[str, int] = {}

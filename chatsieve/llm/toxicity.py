@@ -105,7 +105,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, rules: ToxicityRules = To
 
     Counts are numbers of different texts with a word. A word's likelihood in
     a class is its discounted count, plus a share of what the whole corpus
-    says about it. A quarter of the labelled texts is kept from the counts and
+    says about it. Of equal texts the one with the smallest id gives the label. A quarter of the labelled texts is kept from the counts and
     sets the odds. Without labels of both classes every score is alike.
     """
     ids = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -114,8 +114,9 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, rules: ToxicityRules = To
         some = ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rules.rows_per_class)
         sample = some if sample is None else sample.unionByName(some)
     # At most two classes of rows_per_class ids.
-    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-             .dropDuplicates(["text"]).withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
+    first = F.min(F.struct("doc_id", "toxic")).alias("first")
+    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("text").agg(first)
+             .select("first.*", "text").withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0))
     texts = stored(texts, "labelled-texts")
 
     def counted(level: int) -> pd.DataFrame:

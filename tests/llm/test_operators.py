@@ -185,6 +185,7 @@ def test_every_partner_of_a_line_is_checked(spark):
 
 def test_edit_distance():
     assert [lines.edit_distance(*x) for x in (("", "ab"), ("kitten", "sitting"), ("abc", "abc"), ("ab", "ba"))] == [2, 3, 0, 2]
+    assert [lines.edit_distance(*x) for x in (("aXa", "aa"), ("aa", "aaa"), ("x" * 300_000 + "a" + "y" * 300_000, "x" * 300_000 + "y" * 300_000))] == [1, 1, 1]
 
 
 def test_leaks_find_whole_and_changed_items(spark):
@@ -232,6 +233,16 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert sum(toxic) >= 0.8 * len(toxic) and sum(clean) <= 0.03 * len(clean)
 
 
+def test_equal_texts_with_different_labels_score_the_same_each_time(spark):
+    rng = random.Random(3)
+    rows = [(k, f"{'rude' if k % 2 else 'kind'} {made_up_text(rng, 9)}" if k < 60 else "rude or kind") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k, _ in rows], "doc_id bigint, toxic int")
+    scores = [{r.doc_id: r.score for r in toxicity.toxicity_scores(docs, toxicity.fit_toxicity(part, labels)).collect()}
+              for part in (docs, docs.repartition(7).orderBy(F.desc("doc_id")))]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
