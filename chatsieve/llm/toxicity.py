@@ -1,7 +1,8 @@
 """Toxicity of texts from two language models, one of toxic and one of
-ordinary texts. Each backs off from a word to its stem, and from there to
-counts of the whole corpus that both share, so rare words are judged by the
-words they resemble."""
+ordinary texts. Each backs off from a word to its stem, and from there to what
+both share: Kneser-Ney continuation counts, that is after how many different
+words of the whole corpus a word stands. So rare words are judged by the words
+they resemble."""
 
 from __future__ import annotations
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatsieve.llm.arrays import Texts, texts_of
+from chatsieve.llm.arrays import Texts, mixed, texts_of
 from chatsieve.llm.tables import stored
 
 #: Bytes of a word that make its stem.
@@ -32,12 +33,12 @@ class ToxicityRules:
     rows_per_class: int = 10_000
     discount: int = 3
     backoff: float = 0.3
-    passage: int = 2
+    passage: int = 3
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each word in lower case and of its stem, and the words before
-    each text."""
+    """Hashes of each word in lower case and of its stem, and the number of
+    words before each text."""
     plain = texts.plain()
     starts, ends, first = plain.words()
     hasher = plain.byte_hasher()
@@ -45,6 +46,13 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hasher.of(starts, ends).view(np.int64), stems.view(np.int64), first
 
 
+def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The word before each word of a text, 0 for its first."""
+    before = np.concatenate(([0], words))[:len(words)]
+    before[first[:-1][np.diff(first) > 0]] = 0
+    return before
+
+
 def _found(words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
     return at, words[at] == hashes
@@ -139,27 +147,27 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, rules: ToxicityRules = To
         return found.where(F.greatest("toxic", "ordinary") > rules.discount).toPandas().sort_values("key")
 
     words, stems = counted(0), counted(1)
+
     known = docs.sparkSession.sparkContext.broadcast((words["key"].to_numpy(np.int64), stems["key"].to_numpy(np.int64)))
 
-    def corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = [np.zeros(len(keys), np.int64) for keys in known.value]
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Which word or stem of the model stands after which word, as one number."""
         for part in texts_of(batches):
-            for level, (keys, hashes) in enumerate(zip(known.value, _word_hashes(part)[:2], strict=True)):
+            own, stem, first = _word_hashes(part)
+            before = mixed(_before(own, first).view(np.uint64)) >> np.uint64(32)
+            for level, (keys, hashes) in enumerate(zip(known.value, (own, stem), strict=True)):
                 if len(keys):
                     at, there = _found(keys, hashes)
-                    total[level] += np.bincount(at[there], minlength=len(keys))
-        for level, n in enumerate(total):
-            seen = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({
-                "level": pa.array(np.full(len(seen), level, np.int32)), "at": pa.array(seen), "n": pa.array(n[seen])})
-
-    # One row per word and stem of the model, whatever the corpus holds.
-    shared = docs.select("text").mapInArrow(corpus_counts, "level int, at bigint, n bigint").groupBy("level", "at").agg(
-        F.sum("n").alias("n")).toPandas()
+                    number = (at[there] * 2 + level).astype(np.uint64) << np.uint64(32) | before[there]
+                    yield pa.RecordBatch.from_pydict({"pair": pa.array(np.unique(number).view(np.int64))})
+
+    # Different pairs are counted over all documents; one row per word and stem of the model comes back.
+    place = F.shiftright("pair", 32).alias("place")
+    shared = docs.select("text").mapInArrow(followed, "pair bigint").distinct().groupBy(place).agg(F.count("*").alias("n")).toPandas()
     corpus = [np.ones(len(words)), np.ones(len(stems))]
     for level in (0, 1):
-        own = shared[shared["level"] == level]
-        corpus[level][own["at"].to_numpy(np.int64)] += own["n"].to_numpy(float)
+        own = shared[shared["place"] % 2 == level]
+        corpus[level][own["place"].to_numpy(np.int64) // 2] += own["n"].to_numpy(float)
 
     def likelihood(level: pd.DataFrame, label: str, backoff: np.ndarray) -> np.ndarray:
         count = level[label].to_numpy(float)
@@ -175,7 +183,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, rules: ToxicityRules = To
         share = np.where(listed, np.minimum(corpus[0] / corpus[1][own_stem], 1.0), 0.0)
         by_word = {label: likelihood(words, label, by_stem[label][own_stem] * share) for label in by_stem}
         ratios = [np.log(by["toxic"] / by["ordinary"]) for by in (by_word, by_stem)]
-    draft = ToxicityModel(*known.value[:1], ratios[0], known.value[1], ratios[1], 1.0, 0.0, rules.passage)
+    draft = ToxicityModel(known.value[0], ratios[0], known.value[1], ratios[1], 1.0, 0.0, rules.passage)
     sent = docs.sparkSession.sparkContext.broadcast(draft)
 
     def held_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
