@@ -16,7 +16,7 @@ from chatsieve.functions.text import tokenize as tokenize_col
 from chatsieve.functions.text import word_count as word_count_col
 from chatsieve.jobs.common import DEFAULT, DEFAULT_MATCHABLE, loaded, loaded_tokens, posts
 from chatsieve.operators import validate
-from chatsieve.operators.captures import latest_captures, upsert_captures
+from chatsieve.operators.captures import upsert_captures
 from chatsieve.operators.rank import best_per_sender as pick_per_sender
 from chatsieve.operators.rank import number_rows, rank_by_sender as rank_rows, top_k
 from chatsieve.operators.threads import reply_threads
@@ -139,9 +139,8 @@ def screen_by_keyword_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def screen_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Screening on the current state of each post: captures merged by post id first."""
-    current = latest_captures(posts(spark, tables_dir))
-    return screening.screen(current, DEFAULT, keep=["post_id"], tie_extra=["post_id"]).select(
+    """Screening on the current state of each post, its latest capture."""
+    return screening.screen_latest(posts(spark, tables_dir), DEFAULT).select(
         "position", "post_id", "message_id", "sender", "subject", "created_utc", "body", "word_count"
     )
 

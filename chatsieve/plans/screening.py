@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from chatsieve.config import CHAT_COLUMNS, DELETED_AUTHOR, ScreenParams
 from chatsieve.functions.mail import message_id, sender_address
 from chatsieve.functions.text import lowercase, keyword_hit, matchable_keywords, word_count
+from chatsieve.operators.captures import latest_captures
 from chatsieve.operators.rank import best_per_sender, number_rows, top_k
 from chatsieve.operators.tokens import with_tokens
 from chatsieve.operators.validate import is_valid_chat
@@ -97,7 +98,13 @@ def screen(
     ``keep`` carries extra input columns (such as a post id) through, and
     ``tie_extra`` names extra columns that end the tie order.
     """
-    mails = as_mail(candidates(chats, params, keep), keep)
+    return screen_candidates(candidates(chats, params, keep), params, keep, tie_extra)
+
+
+def screen_candidates(found: DataFrame, params: ScreenParams = ScreenParams(), keep: Sequence[str] = (),
+                      tie_extra: Sequence[str] = ()) -> DataFrame:
+    """The part of ``screen`` that follows the search for candidates."""
+    mails = as_mail(found, keep)
     tie_order = [F.col(c).asc() for c in ("created_utc", "subject", "body", *tie_extra, "message_id")]
     best = best_per_sender(mails, params.pick, params.ties, tie_order)
     if params.k is None:
@@ -105,6 +112,19 @@ def screen(
     return top_k(best, screen_order(tie_extra), params.k)
 
 
+def screen_latest(captures: DataFrame, params: ScreenParams = ScreenParams(), key: str = "post_id",
+                  version: str = "retrieved_on") -> DataFrame:
+    """The screening of the latest capture of each post.
+
+    Which capture is the latest is found from two narrow columns; only the
+    texts of captures that qualify are shuffled by post.
+    """
+    newest = captures.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_newest"))
+    found = latest_captures(candidates(captures, params, [key, version]), key, version)
+    current = found.join(newest, F.col(key).eqNullSafe(F.col("_key"))).where(F.col(version).eqNullSafe(F.col("_newest")))
+    return screen_candidates(current, params, [key], [key])
+
+
 def screen_numbered(chats: DataFrame, params: ScreenParams, keep: Sequence[str] = (),
                     tie_extra: Sequence[str] = ()) -> DataFrame:
     """Uncapped screening with a position over the whole result."""
