@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatsieve.functions.text import keyword_hit, string_array
+from chatsieve.operators.threads import broadcast_row_limit
 from chatsieve.session import checkpoint_dir
 
 
@@ -50,8 +51,12 @@ def likeness_scores(docs: DataFrame, keywords: Sequence[str], key: str = "post_i
         share_on = (F.col("_on")[i] + 0.5) / F.lit(n_on + 1.0)
         share_off = (F.col("_off")[i] + 0.5) / F.lit(n_off + 1.0)
         odds.append(F.log(share_on / share_off) if n_on and n_off else F.lit(0.0))
-    weights = counts.select("term", F.posexplode(F.array(*odds)).alias("fold", "odds"))
-    sums = bags.select("_row", "fold", F.explode("_terms").alias("term")).join(weights, ["term", "fold"]).groupBy(
-        "_row").agg((F.sum("odds") / F.sqrt(F.count("*"))).alias("_odds"))
+    # Spark guesses the size of the documents from their compressed files, which can be far too
+    # low to broadcast them. Only the terms are broadcast, if their measured size allows it.
+    weights = counts.select("term", F.array(*odds).alias("_by_fold")).checkpoint(eager=True)
+    size = weights.agg(F.sum(F.length("term") + 100)).first()[0] or 0
+    weights = weights.hint("broadcast" if size <= broadcast_row_limit(docs.sparkSession, row_bytes=1) else "merge")
+    sums = bags.select("_row", "fold", F.explode("_terms").alias("term")).join(weights, "term").groupBy(
+        "_row").agg((F.sum(F.get("_by_fold", F.col("fold"))) / F.sqrt(F.count("*"))).alias("_odds"))
     score = 1 / (1 + F.exp(-F.coalesce(F.col("_odds"), F.lit(0.0))))
-    return bags.drop("_terms").join(sums, "_row", "left").select(key, *keep, "on_topic", score.alias("score"))
+    return bags.drop("_terms").join(sums.hint("merge"), "_row", "left").select(key, *keep, "on_topic", score.alias("score"))

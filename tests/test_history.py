@@ -128,3 +128,25 @@ def test_no_label_of_a_post_tells_its_own_score(spark):
     flipped = scored([(i, t.replace(" gold", "") if i == "p0" else t) for i, t in rows])
     assert [s for i, _, s in flipped if i == "p0"] == [s for i, _, s in before if i == "p0"]
     assert scored([]) == []
+
+
+def test_documents_are_not_broadcast_to_be_scored(spark, capsys):
+    # Made-up posts that look tiny to Spark and hold many terms.
+    docs = spark.range(300).select(F.col("id").cast("string").alias("post_id"), F.transform(
+        F.sequence(F.lit(1), F.lit(200)), lambda x: F.when(x % 50 == F.col("id") % 90, "gold").otherwise(F.concat(F.lit("t"), x % 70))).alias("tokens"))
+
+    def plan():
+        found = missed.likeness_scores(docs, DEFAULT_MATCHABLE)
+        assert found.count() == 300
+        capsys.readouterr()
+        found.explain()
+        return capsys.readouterr().out
+
+    few = plan()
+    assert "SortMergeJoin [_row" in few and few.count("BroadcastExchange") == 1 and "BuildRight" in few
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000b")
+    try:
+        assert "BroadcastExchange" not in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
