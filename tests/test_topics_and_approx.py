@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from chatsieve.jobs import activity, terms, topics
@@ -39,6 +40,25 @@ def test_planted_topics_fall_apart(spark):
     assert not model.features.storageLevel.useMemory and not model.features.storageLevel.useDisk
 
 
+def test_documents_settle_where_plain_turns_do_in_a_fraction_of_them(monkeypatch):
+    rng, k = np.random.default_rng(8), 10
+    likely = topic_ops._likely(rng.gamma(100.0, 0.01, (60, k)))[rng.integers(0, 60, (30, 24))]
+    counts = rng.integers(0, 4, (30, 24)).astype(float)
+    plain, plain_turns, change = np.repeat(0.1 + counts.sum(axis=1, keepdims=True) / k, k, axis=1), 0, 1.0
+    while change > 1e-7:
+        after = topic_ops.next_topics(likely, counts, plain, 0.1)
+        plain, plain_turns, change = after, plain_turns + 1, np.abs(after - plain).mean(axis=1).max()
+    turns, step = [], topic_ops.next_topics
+    monkeypatch.setattr(topic_ops, "next_topics", lambda *args: turns.append(1) or step(*args))
+    monkeypatch.setattr(topic_ops, "TOLERANCE", 1e-7)
+    fast = topic_ops.settled_topics(likely, counts, 0.1)
+    assert np.abs(fast - step(likely, counts, fast, 0.1)).max() < 1e-5
+    assert (fast.argmax(axis=1) == plain.argmax(axis=1)).mean() > 0.8
+    assert len(turns) < plain_turns / 3
+    alone = topic_ops.settled_topics(likely[4:5], counts[4:5], 0.1)
+    assert (alone[0] == fast[4]).all()
+
+
 def test_lda_laws(spark, sf0001):
     weights = topics.lda_topics(spark, sf0001)
     vocab_size = terms.vocabulary(spark, sf0001).count()
