@@ -10,11 +10,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chatsieve.llm import leaks, lines, packing, pii, quality, repeats, similar, token_files, toxicity
+from chatsieve.llm import leaks, lines, packing, pii, quality, repeats, similar, token_files, tokens, toxicity
+from chatsieve.llm.arrays import texts_of
 from chatsieve.llm.jobs import word_tokenizer
 from chatsieve.session import fresh_work_dir
 from tests.llm import brute_force
@@ -73,6 +75,27 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
 
 
+def test_new_words_reach_the_tokenizer_a_few_at_a_time(texts, monkeypatch):
+    monkeypatch.setattr(tokens, "NEW_WORDS", 50)
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 1500)
+    plain, sent = Tokenizer.from_file(word_tokenizer()), []
+
+    class Counted:
+        def encode_batch_fast(self, strings, **options):
+            sent.append(len(strings))
+            return plain.encode_batch_fast(strings, **options)
+
+    encoder = tokens.WordEncoder(word_tokenizer())
+    encoder.tokenizer = Counted()
+    for _ in range(2):
+        for some in (list(texts.values())[:12], list(texts.values())[9:]):
+            for part in texts_of(iter([pa.RecordBatch.from_pydict({"text": pa.array(some, pa.string())})])):
+                ids, bounds = encoder.encode(part)
+                assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+                    plain.encode(t or "", add_special_tokens=False).ids for t in some]
+    assert max(sent) == 50
+
+
 def test_packing_holds_every_id_once(docs, texts):
     encode = Tokenizer.from_file(word_tokenizer()).encode
     rows = packing.pack_documents(docs, word_tokenizer(), size=64).collect()
