@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -220,9 +221,11 @@ def fit_topics(
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     features = features.repartition(parts, *keep).sortWithinPartitions(*keep).persist()
     prior = 1.0 / k
-    weights = np.random.default_rng(seed).gamma(100.0, 0.01, (len(vocab_terms), k))
     try:
         n = features.count()
+        # Spark ML's random start for this seed, so that topics keep the numbers they have there.
+        start = LDA(k=k, maxIter=0, optimizer="online", seed=seed, featuresCol="features").fit(features.limit(1))
+        weights = start.topicsMatrix().toArray()
         for turn in range(1, max_iter + 1):
             batch = features.sample(withReplacement=True, fraction=subsampling_rate, seed=seed + turn)
             found = _expected_counts(batch, weights, prior) * (n / max(np.ceil(subsampling_rate * n), 1))
