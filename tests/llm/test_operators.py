@@ -211,6 +211,35 @@ def test_edit_distance():
     assert [lines.edit_distance(*x) for x in (("aXa", "aa"), ("aa", "aaa"), ("x" * 300_000 + "a" + "y" * 300_000, "x" * 300_000 + "y" * 300_000))] == [1, 1, 1]
 
 
+def test_least_edits_never_exceed_the_distance():
+    rng = random.Random(6)
+    texts = [made_up_text(rng, n) for n in (1, 2, 5, 12, 20, 21, 60, 64, 200)] + ["a", "\u4f60\u597d" * 40, "x" * 64, "x" * 65]
+    for text in texts[:9]:
+        letters = list(text)
+        for i in rng.sample(range(len(letters)), len(letters) // 8):
+            letters[i] = rng.choice(["", "q", "zz"])
+        texts.append("".join(letters) or "b")
+    codes = [np.array([ord(c) % 32 for c in t], np.uint8) for t in texts]
+    left, right = (x.reshape(-1) for x in np.indices((len(texts), len(texts))))
+    most = np.array([0.2 * max(len(texts[i]), len(texts[j])) for i, j in zip(left, right)])
+    least = lines.least_edits(np.concatenate(codes), np.cumsum([0, *map(len, texts)]), left, right, most)
+    exact = np.array([lines.edit_distance(texts[i], texts[j]) for i, j in zip(left, right)])
+    # The bound holds up to the limit, so what is alike is never ruled out.
+    assert (least[exact <= most] <= exact[exact <= most]).all() and (exact <= most).sum() > len(texts)
+
+
+def test_unlike_lines_of_the_same_words_are_not_compared_one_by_one(monkeypatch):
+    rng, plain, compared = random.Random(2), lines.edit_distance, []
+    words = made_up_text(rng, 60).split()
+    texts = [" ".join(rng.sample(words, len(words))) for _ in range(50)]
+    texts.append(texts[7] + " new")
+    monkeypatch.setattr(lines, "edit_distance", lambda *x: compared.append(x) or plain(*x))
+    n = len(texts)
+    table = pa.table({"meeting": [1] * n, "side": [-1] * n, "line": range(n), "part": [5] * n, "parts": [[5]] * n, "text": texts})
+    assert list(lines._linked(table, lines.LineRules())) == [(7, 50)]
+    assert len(compared) < 10
+
+
 def test_leaks_find_whole_and_changed_items(spark):
     rng = random.Random(9)
     items = [(k, made_up_text(rng, 30)) for k in range(6)]
