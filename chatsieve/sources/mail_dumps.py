load_mail_dumps: read the dump files twice instead of four times

Symptom: loading old mail dumps read every dump file four times: to count its pieces, twice to look for messages that were cut off, and to parse them.
Evidence: for 210,843 messages the job read 1,350,793 rows, shuffled 6 MB and took 749 task seconds per GB of input, 537 of them JVM CPU.
Fix: the pass that counts the pieces also stores the boundaries found in each, so the search for cut-off messages reads that narrow table; the few cut-off messages are broadcast, so the table is not shuffled.
Effect: at 1 GB of input CPU 978 -> 657 s, shuffle 0.07 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 5.90 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4530 -> 3685 s, shuffle 0.42 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 62.53 -> 35.42 GB, longest task 70 -> 70 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 975 -> 851 s, shuffle 0.07 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 5.95 GB, longest task 48 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -53,13 +53,25 @@ def _parse(piece: str) -> tuple:
     return fields.get("message-id"), fields.get("from"), subject, None if when is None else mktime_tz(when), text
 
 
-def _joined_pieces(pieces: DataFrame) -> DataFrame:
-    """Whole messages (``value``) from the pieces of files. Nearly all are one
-    piece; only the others are shuffled."""
+def _opened() -> Column:
+    """The boundary that stands behind a piece's headers, or an empty string."""
     after_head = F.try_element_at(F.split("value", "\r\n\r\n", 2), F.lit(2))
-    pieces = pieces.withColumn("boundary", F.coalesce(F.regexp_extract(after_head, _OPENING, 1), F.lit("")))
-    marks = pieces.select("file_name", "line_no", "boundary", F.regexp_extract_all("value", F.lit(_CLOSING), 1).alias("ends"))
-    unfinished = marks.where("boundary <> '' and not array_contains(ends, boundary)").drop("ends")
+    return F.coalesce(F.regexp_extract(after_head, _OPENING, 1), F.lit(""))
+
+
+def _marks() -> dict[str, Column]:
+    """The boundaries that a piece ends, and the one that it opens but doesn't end."""
+    ends = F.regexp_extract_all("value", F.lit(_CLOSING), 1)
+    return {"ends": ends, "unfinished": F.when(~F.array_contains(ends, _opened()), _opened())}
+
+
+def _joined_pieces(pieces: DataFrame, marks: DataFrame) -> DataFrame:
+    """Whole messages (``value``) from the pieces of files and their ``_marks``.
+    Nearly all are one piece; only the others are shuffled."""
+    unfinished = marks.where("unfinished <> ''").select("file_name", "line_no", F.col("unfinished").alias("boundary"))
+    # Where those few fit the broadcast threshold, the marks are not shuffled; without any, they are not even read.
+    if unfinished.count() <= broadcast_row_limit(pieces.sparkSession, row_bytes=512):
+        unfinished = F.broadcast(unfinished)
     ends = marks.select("file_name", F.col("line_no").alias("last"), F.explode("ends").alias("boundary"))
     spans = unfinished.join(ends, ["file_name", "boundary"]).where("last > line_no").groupBy("file_name", "line_no").agg(
         F.min("last").alias("last"))
@@ -73,7 +85,7 @@ def _joined_pieces(pieces: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "value")))
     joined = placed.where("start is not null").groupBy("file_name", "start").agg(
         F.array_join(in_order["value"], _SEPARATOR).alias("value"))
-    return placed.where("start is null and boundary <> ''").select("value").unionByName(joined.select("value"))
+    return placed.where(F.col("start").isNull() & (_opened() != "")).select("value").unionByName(joined.select("value"))
 
 
 def _one_space(text: str) -> Column:
@@ -88,7 +100,7 @@ def read_mail_dumps(spark: SparkSession, path: str) -> DataFrame:
     next line that starts with a date header. A header that is missing, or a date
     that can't be read, gives null.
     """
-    pieces = read_numbered_records(spark, path, glob=None, line_sep=_SEPARATOR)
+    pieces, marks = read_numbered_records(spark, path, glob=None, line_sep=_SEPARATOR, notes=_marks())
     pieces = pieces.withColumn("value", F.regexp_replace("value", "^Date: ", ""))
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,7 +108,7 @@ def read_mail_dumps(spark: SparkSession, path: str) -> DataFrame:
             found = pd.DataFrame(list(map(_parse, batch["value"])), columns=["message_id", "sender", "subject", "created_utc", "body"])
             yield found.astype({"created_utc": "Int64"})
 
-    found = _joined_pieces(pieces).mapInPandas(
+    found = _joined_pieces(pieces, marks).mapInPandas(
         parse, "message_id string, sender string, subject string, created_utc bigint, body string")
     return found.select("message_id", "sender", _one_space("subject"), "created_utc", _one_space("body"))
 

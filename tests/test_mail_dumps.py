@@ -40,3 +40,13 @@ def test_texts_and_subjects_are_decoded(spark, tmp_path):
         ("2@forum", "ann@forum", "café noir", 2, "café in Paris ="),
         ("4@forum", "ann@forum", "", 4, ""),
         ("5@forum", "ann@forum", "Some news", 5, "cut off")]
+
+
+def test_a_later_message_with_the_same_boundary_ends_one_cut_off(spark, tmp_path):
+    dump(tmp_path, "a.eml", "no message\r\n", old_message(1, "cut off", end=False), old_message(2, "whole"), old_message(1, "again"))
+    dump(tmp_path, "b.eml", old_message(1, "alone"), "Date: no header\r\n")
+    dump(tmp_path, "empty.eml")
+    got = {r.body for r in read_mail_dumps(spark, str(tmp_path)).collect()}
+    assert len(got) == 2 and "alone" in got
+    joined = (got - {"alone"}).pop()
+    assert joined.startswith("cut off Date: Thu, 1 Jan") and " whole " in joined and joined.endswith(" again")
