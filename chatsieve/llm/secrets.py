op12_linked_secrets: search only texts that may hold a secret

Symptom: looking for secrets took far more CPU than reading the texts, although few texts hold any.
Evidence: on 0.51 GB of documents it took 338 task seconds per GB, 319 of them in Python, where six regular expressions went through every text.
Fix: one Arrow regular expression per batch first finds the texts with a labelled value, an access key or a long hexadecimal string. Weak parts count only beside an identifier, so no other text has anything to report.
Effect: at 0.6 GB of input CPU 514 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3806 -> 403 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 94 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 271 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,21 +15,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Roles of a part in a credential.
 IDENTIFIER, SECRET, ENDPOINT = 0, 1, 2
-_VALUE = r"""["']?\x20*[:=]\x20*["']?"""
+_SET = r"""["']?\x20*[:=]"""
+_VALUE = rf"""{_SET}\x20*["']?"""
+_SECRET_LABEL = "password|passwd|secret|token|api_?key"
+_USER_LABEL = "user(?:_?name)?|login|account|client_id|access_key_id"
 #: Kinds that are secrets by themselves: role, pattern, group to measure and its least length.
 BASE = {
-    "assign": (SECRET, re.compile(rf"((?ai:password|passwd|secret|token|api_?key)){_VALUE}([A-Za-z0-9+/_.=-]+)"), 2, 8),
+    "assign": (SECRET, re.compile(rf"((?ai:{_SECRET_LABEL})){_VALUE}([A-Za-z0-9+/_.=-]+)"), 2, 8),
     "access": (IDENTIFIER, re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (SECRET, re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 #: Kinds that count only beside their counterparts.
 WEAK = {
-    "user": (IDENTIFIER, re.compile(
-        rf"\b(?ai:user(?:_?name)?|login|account|client_id|access_key_id){_VALUE}[A-Za-z0-9._@+-]{{2,64}}")),
+    "user": (IDENTIFIER, re.compile(rf"\b(?ai:{_USER_LABEL}){_VALUE}[A-Za-z0-9._@+-]{{2,64}}")),
     "key": (SECRET, re.compile(
         rf"\b(?ai:pass|pwd|pin|passphrase|private_key|access_key|auth){_VALUE}[^\s\"']{{4,128}}"
         r"|(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])"
@@ -39,6 +42,8 @@ WEAK = {
         rf"|\b(?ai:host|server|endpoint){_VALUE}[A-Za-z0-9._:/-]{{3,256}}")),
 }
 KINDS = (*BASE, *WEAK)
+#: Every text with something to report has a match: a secret by itself or an identifier, without which weak parts don't count.
+_CANDIDATE = rf"(?i:{_SECRET_LABEL}|{_USER_LABEL}){_SET}|AKIA|[0-9a-f]{{32}}"
 _SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 
@@ -50,6 +55,11 @@ class LinkRules:
     reach: int = 300
 
 
+def may_hold_secrets(texts: pa.Array) -> pa.Array:
+    """Which texts need a full search, from one fast pass; null for a null text."""
+    return pc.match_substring_regex(texts, _CANDIDATE)
+
+
 def _parts(text: str) -> list[tuple[int, int, int, int]]:
     """Kind, start, end and role of every part, weak ones included. A weak part
     that overlaps a secret by itself is left out."""
@@ -99,8 +109,12 @@ def with_secrets(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
         names = np.array(KINDS, object)
         for batch in batches:
             spans, counts = [np.zeros((0, 4), np.int64)], []
-            for value in batch.column("text"):
-                text = value.as_py() or ""
+            texts = batch.column("text")
+            for value, searched in zip(texts, may_hold_secrets(texts).to_pylist(), strict=True):
+                if not searched:
+                    counts.append(0)
+                    continue
+                text = value.as_py()
                 parts = np.array(sorted(_parts(text), key=lambda p: (p[1], p[0])), np.int64).reshape(-1, 4)
                 if (parts[:, 0] >= len(BASE)).any():
                     scopes = np.array([0, *[m.end() for m in _SCOPE_END.finditer(text)]])
