@@ -47,16 +47,27 @@ def _captures(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "retrieved_on", *CHAT_COLUMNS, F.sha2(fields, 256).alias("state"))
 
 
-def _versions(log: DataFrame) -> DataFrame:
-    """Number the stretches of equal states: post_id, version, state, valid_from, valid_to, captures."""
+def _numbered(log: DataFrame) -> DataFrame:
+    """Each capture once. Where a stretch of equal states starts, ``version``,
+    ``valid_to`` and ``captures`` (how many it has) tell about that version;
+    they are null elsewhere.
+
+    All of it follows from a post's captures in order of time, so one shuffle
+    by post serves to drop copies and to number versions."""
     in_time = Window.partitionBy("post_id").orderBy("retrieved_on")
-    before = F.lag("state").over(in_time)
-    marked = log.select("*", F.when(before == F.col("state"), 0).otherwise(1).alias("_new"))
-    numbered = marked.select("*", F.sum("_new").over(in_time).cast("int").alias("version"))
-    stretches = numbered.groupBy("post_id", "version", "state").agg(
-        F.min("retrieved_on").alias("valid_from"), F.count("*").alias("captures"))
-    following = F.lead("valid_from").over(Window.partitionBy("post_id").orderBy("version"))
-    return stretches.select("*", following.alias("valid_to"))
+    same_time = F.lag("retrieved_on").over(in_time).eqNullSafe(F.col("retrieved_on"))
+    once = log.select("*", (same_time & (F.row_number().over(in_time) > 1)).alias("_copy")).where("not _copy").drop("_copy")
+    same_state = F.lag("state").over(in_time) == F.col("state")
+    marked = once.select("*", F.when(~F.coalesce(same_state, F.lit(False)), True).alias("_starts"))
+    back = Window.partitionBy("post_id").orderBy(F.desc("retrieved_on"))
+    placed = marked.select("*", F.count("_starts").over(in_time).cast("int").alias("_version"),
+                           F.row_number().over(back).cast("bigint").alias("_left"))
+    start = F.when(F.col("_starts"), F.struct("retrieved_on", "_left"))
+    following = F.last(start, ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    found = placed.select("*", following.alias("_next"))
+    about = {"version": F.col("_version"), "valid_to": F.col("_next.retrieved_on"),
+             "captures": F.col("_left") - F.coalesce("_next._left", F.lit(0))}
+    return found.select(*log.columns, *[F.when(F.col("_starts"), value).alias(name) for name, value in about.items()])
 
 
 def add_captures(current_path: str | None, batch: DataFrame, out_path: str,
@@ -64,8 +75,8 @@ def add_captures(current_path: str | None, batch: DataFrame, out_path: str,
     """Add a batch of captures to the history at ``current_path`` (None: there
     is none yet) and write the new history to ``out_path``, a new folder.
 
-    The history is two tables: ``captures`` (post, time, digest of the state)
-    and ``versions``. Versions are numbered anew from all captures, so a batch
+    The history is two tables: ``captures`` (post, time, digest of the state
+    and what ``_numbered`` adds) and ``versions``. Versions are numbered anew from all captures, so a batch
     may hold captures older than those already there, or the same ones again.
     Returns the versions: post_id, version, the five chat fields, valid_from,
     valid_to (null for the last), captures and on_topic.
@@ -75,10 +86,10 @@ def add_captures(current_path: str | None, batch: DataFrame, out_path: str,
     log = new.select("post_id", "retrieved_on", "state")
     texts = new.select("post_id", "state", *CHAT_COLUMNS)
     if current_path is not None:
-        log = spark.read.parquet(f"{current_path}/captures").unionByName(log)
+        log = spark.read.parquet(f"{current_path}/captures").select(*log.columns).unionByName(log)
         texts = spark.read.parquet(f"{current_path}/versions").select(*texts.columns).unionByName(texts)
-    log.dropDuplicates(["post_id", "retrieved_on"]).write.parquet(f"{out_path}/captures")
-    versions = _versions(spark.read.parquet(f"{out_path}/captures"))
+    _numbered(log).write.parquet(f"{out_path}/captures")
+    versions = spark.read.parquet(f"{out_path}/captures").where("version is not null").withColumnRenamed("retrieved_on", "valid_from")
     found = versions.join(texts.dropDuplicates(["post_id", "state"]), ["post_id", "state"])
     judged = with_on_topic(found, params, keep=["post_id", "version", "state", "valid_from", "valid_to", "captures"])
     judged.write.parquet(f"{out_path}/versions")

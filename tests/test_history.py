@@ -48,6 +48,27 @@ def test_a_return_to_an_earlier_state_is_a_new_version(spark):
         (1, "a", 1, 3, 2), (2, "b", 3, 9, 1), (3, "a", 9, None, 1)]
 
 
+def test_one_shuffle_drops_copies_and_numbers_versions(spark, capsys):
+    rng = random.Random(6)
+    times = [None, *range(1, 40)]
+    states = {at: rng.choice("ab") for at in times}  # rows of one post and time are copies
+    rows = [(rng.choice(["p", "q", "r", None]), at, states[at]) for at in rng.choices(times, k=150)]
+    numbered = history._numbered(spark.createDataFrame(rows, "post_id string, retrieved_on bigint, state string"))
+    capsys.readouterr()
+    numbered.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    want = set()
+    for post in {post for post, _, _ in rows}:
+        own = sorted({(at or 0, state) for p, at, state in rows if p == post})
+        starts = [k for k in range(len(own)) if k == 0 or own[k][1] != own[k - 1][1]]
+        for k, (at, state) in enumerate(own):
+            ends = next((s for s in starts if s > k), None)
+            about = (starts.index(k) + 1, ends and own[ends][0], (ends or len(own)) - k) if k in starts else (None, None, None)
+            want.add((post, at or None, state, *about))
+    got = [tuple(r) for r in numbered.collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_withdrawn_posts_come_from_the_last_capture_that_qualified(spark):
     rows = [("gone", 1, "me", LONG + "gold"), ("gone", 2, "me", LONG + "Gold"), ("gone", 2, "me", LONG + "Gold"),
             ("gone", 5, "me", "[removed]"), ("gone", 7, "[deleted]", LONG + "gold"),
